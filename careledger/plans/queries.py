@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.operators import claims, feed, ingest, mappings, pricing
+from careledger.operators import (allocation, claims, feed, geo, ingest, ledger, mappings, pricing,
+                                  records, reports, sah, star, transactions)
 from careledger.plans.run import LedgerRun
 
 
@@ -149,3 +150,248 @@ def community_monthly_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue, cost and profit per community and month."""
     run = LedgerRun(spark, base_dir)
     return feed.community_monthly_margin(run.priced, run.feed)
+
+
+# Visit cost allocation -----------------------------------------------------
+def allocation_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether cost allocation applies to each visit, and if not why."""
+    run = LedgerRun(spark, base_dir)
+    marked = allocation.with_feed_membership(run.priced, run.feed)
+    status = allocation.allocation_status(marked, allocation.helper_hours_table(marked, "feed"))
+    return status.select("visit_id", "helper_id", "shift_id", "in_feed", "helper_hours",
+                         "allocation_ok", "allocation_reason")
+
+
+def helper_hours_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each helper's feed cost spread over the helper's visits by hours, with on-cost."""
+    run = LedgerRun(spark, base_dir)
+    out = allocation.helper_hours_allocation(run.priced, run.feed, "feed", run.settings)
+    return out.select("visit_id", "helper_id", "helper_cost", "helper_hours",
+                      "visit_cost_allocated", "allocation_method")
+
+
+def helper_all_hours_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Helper-hours allocation over all the helper's hours, in or out of the feed."""
+    run = LedgerRun(spark, base_dir)
+    out = allocation.helper_hours_allocation(run.priced, run.feed, "all", run.settings)
+    return out.select("visit_id", "helper_id", "helper_cost", "helper_hours", "visit_cost_allocated")
+
+
+def helper_cost_from_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost per helper when every visiting helper is charged the whole shift."""
+    run = LedgerRun(spark, base_dir)
+    return allocation.helper_cost_from_visits(run.priced, run.feed)
+
+
+def visit_cost_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per visit: wage cost split by account, rate rank and class, scaled to feed cost, with on-cost."""
+    run = LedgerRun(spark, base_dir)
+    out = allocation.visit_cost_allocation(run.priced, run.feed, run.cost_lines_gl, "gl_class",
+                                           run.settings)
+    return out.select("visit_id", "shift_id", "helper_id", "class_name", "actual_hours",
+                      "shift_total_cost", "visit_cost_allocated", "allocation_method",
+                      "allocation_ok", "allocation_reason")
+
+
+def allocation_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost before on-cost per shift, account, class, location and class group."""
+    run = LedgerRun(spark, base_dir)
+    return allocation.allocation_detail(run.priced, run.cost_lines_gl, run.feed, run.settings)
+
+
+def class_account_monthly_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly wage cost per class and ledger account from the allocation detail."""
+    run = LedgerRun(spark, base_dir)
+    detail = allocation.allocation_detail(run.priced, run.cost_lines_gl, run.feed, run.settings)
+    return allocation.class_account_monthly_cost(detail, run.priced)
+
+
+def enriched_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Priced visits with shift totals, allocated cost, status and member revenue share."""
+    run = LedgerRun(spark, base_dir)
+    return allocation.enriched_visits(run.priced, run.feed, run.cost_lines_gl, run.member_revenue,
+                                      "gl_class", run.settings)
+
+
+# Invoices ------------------------------------------------------------------
+def invoice_line_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each invoice line's revenue account and signed amount."""
+    return LedgerRun(spark, base_dir).accounts.select(*transactions.INVOICE_ACCOUNT_COLUMNS)
+
+
+def member_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service and care-management revenue per client account."""
+    return LedgerRun(spark, base_dir).member_revenue
+
+
+def purchases_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named purchases per client account and their total net of the package fee."""
+    run = LedgerRun(spark, base_dir)
+    return transactions.purchases_export(run.accounts, run.visits, run.settings)
+
+
+def visit_member_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each member's invoiced revenue shared over the member's visits by hours."""
+    run = LedgerRun(spark, base_dir)
+    return transactions.visit_member_revenue(run.priced, run.member_revenue)
+
+
+# Package (SAH/HCP) variant -------------------------------------------------
+def sah_shift_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shift feed over package visits of invoiced clients, without claim pricing."""
+    return LedgerRun(spark, base_dir).sah_feed.select(*sah.SAH_FEED_COLUMNS)
+
+
+def sah_cost_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allocated wage cost per package visit."""
+    return LedgerRun(spark, base_dir).sah_cost_export
+
+
+def sah_enriched_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Package visits of one community with allocated cost and member revenue."""
+    run = LedgerRun(spark, base_dir)
+    return sah.sah_enriched_visits(run.package_visits, run.sah_feed, run.member_revenue,
+                                   settings=run.settings)
+
+
+def sah_visits_without_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Package visits whose client has no invoice line."""
+    run = LedgerRun(spark, base_dir)
+    return sah.sah_visits_without_invoices(run.visits_ingested, run.accounts)
+
+
+def member_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Package margin per client account."""
+    run = LedgerRun(spark, base_dir)
+    return sah.member_margin(run.member_revenue, run.sah_cost_export)
+
+
+# Star schema ---------------------------------------------------------------
+def star_shift_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shift fact keeping cost-only shifts, lines rounded before summing."""
+    run = LedgerRun(spark, base_dir)
+    return star.star_shift_fact(run.visits, run.cost_lines)
+
+
+def star_cost_line_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current cost lines with rounded cost, backfilled helper and allowance flags."""
+    run = LedgerRun(spark, base_dir)
+    return star.star_cost_line_feed(run.cost_lines, run.visits)
+
+
+def membership_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits, revenue and hours per shift, helper and membership attributes."""
+    return star.membership_bridge(LedgerRun(spark, base_dir).visits_ingested)
+
+
+def membership_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How mixed each shift's client attributes are."""
+    return star.membership_diagnostics(star.membership_bridge(LedgerRun(spark, base_dir).visits_ingested))
+
+
+# Workbook ledger allocation ------------------------------------------------
+def gl_cost_per_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workbook cost per shift for each wage account."""
+    return LedgerRun(spark, base_dir).workbook.gl_costs
+
+
+def class_hour_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each class's share of its shift's hours."""
+    return LedgerRun(spark, base_dir).workbook.shares
+
+
+def shift_phase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phase 1 or Phase 2 per shift."""
+    return LedgerRun(spark, base_dir).workbook.phases
+
+
+def hours_only_gl_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allowance and travel accounts split by hour share."""
+    return LedgerRun(spark, base_dir).workbook.hours_only
+
+
+def single_group_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wages of single-group shifts split by hour share."""
+    return LedgerRun(spark, base_dir).workbook.single_group
+
+
+def top_rate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wage lines of multi-group shifts tagged by rate rank."""
+    return LedgerRun(spark, base_dir).workbook.ranked
+
+
+def mixed_group_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-rate lines to aged care, other lines to other classes, renormalised."""
+    return LedgerRun(spark, base_dir).workbook.mixed
+
+
+def no_priority_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of multi-group shifts without aged care split over all classes."""
+    return LedgerRun(spark, base_dir).workbook.no_priority
+
+
+def workbook_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven wage accounts allocated to classes as the finance workbook does."""
+    return LedgerRun(spark, base_dir).workbook.allocation()
+
+
+def workbook_allocation_conserving(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger-to-class allocation that keeps every dollar."""
+    return ledger.conserving_allocation(LedgerRun(spark, base_dir).workbook)
+
+
+def stage_tables_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manifest of the workbook allocation and its intermediate tables, published for audit."""
+    return ledger.stage_manifest(LedgerRun(spark, base_dir).workbook.stage_tables())
+
+
+# Geo -----------------------------------------------------------------------
+def geo_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each visit's client coordinates from the fetched profiles."""
+    run = LedgerRun(spark, base_dir)
+    return geo.geo_enrichment(run.visits, run.tables["member_profiles"])
+
+
+def geo_enrichment_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well client profiles cover the visits."""
+    run = LedgerRun(spark, base_dir)
+    return geo.geo_enrichment_stats(run.visits, run.tables["member_profiles"])
+
+
+def enrich_first_n(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trial geo-enrichment of the 100 visits with the lowest IDs."""
+    run = LedgerRun(spark, base_dir)
+    return geo.enrich_first_n(run.visits, run.tables["member_profiles"], 100)
+
+
+# Audit and management reports ----------------------------------------------
+def late_visit_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits that reached the export late, per month of service."""
+    return reports.late_visit_exports(LedgerRun(spark, base_dir).visits)
+
+
+def mapping_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits without a class and cost lines without a ledger account."""
+    run = LedgerRun(spark, base_dir)
+    return reports.mapping_coverage(pricing.visit_revenue(run.priced, run.wb_class_map),
+                                    run.workbook.lines)
+
+
+def cost_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of workbook line cost with exact quartiles."""
+    return reports.cost_profile(LedgerRun(spark, base_dir).workbook.lines)
+
+
+def cost_profile_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles of line cost per ledger account."""
+    return reports.cost_profile_approx(LedgerRun(spark, base_dir).workbook.lines)
+
+
+def top_gl_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most frequent ledger accounts among current lines."""
+    return reports.top_gl_accounts(LedgerRun(spark, base_dir).workbook.lines)
+
+
+def records_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CRM deal records from landed response pages as one flat table."""
+    return records.records_export(LedgerRun(spark, base_dir).tables["crm_pages"])

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger import config
-from careledger.operators import claims, feed, ingest, mappings, pricing
+from careledger.operators import claims, feed, ingest, ledger, mappings, pricing, sah, transactions
 from careledger.sources.tables import Tables
 
 
@@ -38,6 +38,11 @@ class LedgerRun:
         """Current cost lines with every source column."""
         return ingest.current_cost_lines(self.tables["shift_costs"])
 
+    @cached_property
+    def visits_ingested(self) -> DataFrame:
+        """Distinct cleaned visits that name a shift (all columns kept)."""
+        return self.visits.filter(self.visits["shift_id"].isNotNull())
+
     # Mappings --------------------------------------------------------------
     @cached_property
     def class_map(self) -> DataFrame:
@@ -81,3 +86,32 @@ class LedgerRun:
     def feed(self) -> DataFrame:
         """The full shift feed with flags, descriptors and ledger list."""
         return feed.build_shift_feed(self.priced, self.cost_lines_gl)
+
+    # Invoices --------------------------------------------------------------
+    @cached_property
+    def accounts(self) -> DataFrame:
+        """Invoice lines with revenue account and signed amount."""
+        return transactions.invoice_line_accounts(self.tables["invoice_lines"])
+
+    @cached_property
+    def member_revenue(self) -> DataFrame:
+        return transactions.member_revenue(self.accounts)
+
+    # Package (SAH/HCP) variant ---------------------------------------------
+    @cached_property
+    def package_visits(self) -> DataFrame:
+        return sah.package_visits(self.visits_ingested, self.accounts)
+
+    @cached_property
+    def sah_feed(self) -> DataFrame:
+        return sah.sah_feed(self.package_visits, self.cost_lines_gl)
+
+    @cached_property
+    def sah_cost_export(self) -> DataFrame:
+        return sah.sah_cost_export(self.package_visits, self.sah_feed, self.settings)
+
+    # Workbook ledger allocation --------------------------------------------
+    @cached_property
+    def workbook(self) -> ledger.WorkbookStages:
+        return ledger.WorkbookStages(self.visits, self.cost_lines, self.wb_class_map,
+                                     self.wb_rule_map, self.settings)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger import config
-from careledger.functions.numbers import round_half_even
+from careledger.functions.numbers import money, round_half_even
 from careledger.functions.rules import class_group_prefix
 from careledger.operators.mappings import attach_workbook_class, attach_workbook_gl
 
@@ -52,7 +52,7 @@ def gl_cost_per_shift(wb_lines: DataFrame, settings: config.Settings = config.DE
     """Workbook cost per shift and wage account; a null shift is its own group."""
     wage = wb_lines.filter(F.col("gl_account").isin(*settings.wage_gl_labels))
     return wage.groupBy("shift_id", "gl_account").agg(
-        F.sum("amount").alias("total_cost"), F.count(F.lit(1)).alias("lines"))
+        F.sum(money("amount")).cast("double").alias("total_cost"), F.count(F.lit(1)).alias("lines"))
 
 
 def workbook_visits(visits: DataFrame, wb_class_map: DataFrame) -> DataFrame:

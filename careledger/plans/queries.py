@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from careledger.operators import (allocation, claims, feed, geo, ingest, ledger, mappings, pricing,
                                   records, reports, sah, star, transactions)
 from careledger.plans.run import LedgerRun
+from careledger.session import work_dir
+from careledger.streaming import jobs
+from careledger.streaming.incremental_feed import IncrementalFeed, incremental_feed_table
 
 
 # Landing -------------------------------------------------------------------
@@ -395,3 +398,36 @@ def top_gl_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 def records_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """CRM deal records from landed response pages as one flat table."""
     return records.records_export(LedgerRun(spark, base_dir).tables["crm_pages"])
+
+
+# Streams ---------------------------------------------------------------------
+def _stream_to_table(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
+    work = work_dir(spark, name)
+    jobs.run_to_sink(stream, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def claims_expand_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """DVA claim lines expanded as they arrive on a stream, into an exactly-once sink."""
+    lines = jobs.stream_source(spark, base_dir, "dva_claim_lines")
+    return _stream_to_table(spark, "claims_expand_stream", jobs.claims_stream(lines))
+
+
+def transaction_classify_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoice lines classified into revenue accounts as they arrive on a stream."""
+    lines = jobs.stream_source(spark, base_dir, "invoice_lines")
+    return _stream_to_table(spark, "transaction_classify_stream", jobs.transactions_stream(lines))
+
+
+def cost_line_flags_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost-line rows tagged with line cost and pay-rule flags as they arrive on a stream."""
+    lines = jobs.stream_source(spark, base_dir, "shift_costs")
+    return _stream_to_table(spark, "cost_line_flags_stream", jobs.cost_line_flags_stream(lines))
+
+
+def shift_feed_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shift feed kept current batch by batch from streamed visits and cost lines."""
+    work = work_dir(spark, "shift_feed_incremental")
+    store = IncrementalFeed(spark, base_dir, f"{work}/store")
+    store.run(base_dir, f"{work}/checkpoint")
+    return incremental_feed_table(store)

@@ -41,3 +41,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
     return value
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name`` under the shared checkpoint folder.
+
+    On a cluster ``spark.checkpoint.dir`` must name shared storage. Only a
+    local-mode session without that setting gets a folder of its own, made
+    under the system temporary folder and recorded in the session.
+    """
+    import tempfile
+    import uuid
+
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
+        value = tempfile.mkdtemp(prefix="careledger-")
+        spark.conf.set(CHECKPOINT_CONF, value)
+    return f"{value.rstrip('/')}/{name}/{uuid.uuid4().hex}"

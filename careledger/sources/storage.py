@@ -41,3 +41,8 @@ def read_latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | Non
     if not versions:
         return None, 0
     return spark.read.parquet(f"{root}/version={versions[-1]}"), versions[-1]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

@@ -236,7 +236,8 @@ def conserving_allocation(stages: WorkbookStages) -> DataFrame:
     shares = stages.shares
     shift_hours = shares.groupBy("shift_id").agg(F.sum("class_hours").alias("_H"))
     gl_costs = stages.gl_costs.join(stages.phases.select("shift_id", "phase"), "shift_id", "left")
-    phased = F.col("gl_account").isin(*s.phased_gl_labels) & (F.col("phase") == "Phase 2")
+    phased = F.col("gl_account").isin(*s.phased_gl_labels) & F.coalesce(
+        F.col("phase") == "Phase 2", F.lit(False))
     whole = gl_costs.filter(~phased).join(shift_hours, "shift_id", "left")
     with_hours = whole.filter(F.col("_H") > 0).join(shares, "shift_id").select(
         "shift_id", "gl_account", "class_name", "class_group", "total_cost",

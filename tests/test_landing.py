@@ -22,7 +22,14 @@ def test_merge_cost_lines_is_idempotent_and_order_safe(spark, scratch_dir):
     merged = sorted(tuple(r) for r in ingest.read_current_cost_lines(spark, root).collect())
     once = sorted(tuple(r) for r in ingest.cost_lines_upsert(raw).collect())
     assert merged == once
-    assert stats["superseded"] == raw.select("shift_cost_line_id", "shift_updated_at").distinct().count() - stats["lines"]
+    # Versions seen by the second merge: the late batch and the current table it replaced.
+    key = ["shift_cost_line_id", "shift_updated_at"]
+    early_latest = early.groupBy("shift_cost_line_id").agg({"shift_updated_at": "max"}).toDF(*key)
+    seen = late.select(*key).unionByName(early_latest).distinct().count()
+    assert stats["superseded"] == seen - stats["lines"]
+    all_latest = raw.groupBy("shift_cost_line_id").agg({"shift_updated_at": "max"}).toDF(*key)
+    seen_again = late.select(*key).unionByName(all_latest).distinct().count()
+    assert again["superseded"] == seen_again - again["lines"]
 
 
 def test_land_visits_counts_and_rerun(spark, scratch_dir):

@@ -22,7 +22,7 @@ lines and classes are bounded by the number of classes of one shift.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger import config
@@ -169,12 +169,32 @@ class WorkbookStages:
 
     def __init__(self, visits: DataFrame, lines: DataFrame, wb_class_map: DataFrame,
                  wb_rules: DataFrame, settings: config.Settings = config.DEFAULT):
+        self._build(workbook_lines(lines, wb_rules), workbook_visits(visits, wb_class_map),
+                    settings)
+
+    @classmethod
+    def from_inputs(cls, wb_lines: DataFrame, wb_visits: DataFrame,
+                    settings: config.Settings = config.DEFAULT,
+                    gl_costs: DataFrame | None = None, shares: DataFrame | None = None,
+                    phases: DataFrame | None = None) -> "WorkbookStages":
+        """Stages over prepared workbook lines and visits (for example, tables already written).
+
+        ``gl_costs``, ``shares`` and ``phases`` may be given too, so that later
+        stages start from their written form instead of recomputing them.
+        """
+        stages = cls.__new__(cls)
+        stages._build(wb_lines, wb_visits, settings, gl_costs, shares, phases)
+        return stages
+
+    def _build(self, wb_lines: DataFrame, wb_visits: DataFrame, settings: config.Settings,
+               gl_costs: DataFrame | None = None, shares: DataFrame | None = None,
+               phases: DataFrame | None = None) -> None:
         self.settings = settings
-        self.lines = workbook_lines(lines, wb_rules)
-        self.visits = workbook_visits(visits, wb_class_map)
-        self.gl_costs = gl_cost_per_shift(self.lines, settings)
-        self.shares = class_hour_shares(self.visits)
-        self.phases = shift_phase(self.shares)
+        self.lines = wb_lines
+        self.visits = wb_visits
+        self.gl_costs = gl_costs if gl_costs is not None else gl_cost_per_shift(wb_lines, settings)
+        self.shares = shares if shares is not None else class_hour_shares(wb_visits)
+        self.phases = phases if phases is not None else shift_phase(self.shares)
         self.hours_only = hours_only_gl_allocation(self.gl_costs, self.shares, settings)
         self.single_group = single_group_allocation(self.gl_costs, self.shares, self.phases, settings)
         self.ranked = top_rate_lines(self.lines, self.phases, settings)
@@ -206,22 +226,51 @@ class WorkbookStages:
         }
 
 
-def stage_manifest(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per stage table with its row count, computed without a cross join."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, df in tables.items()]
+def publish_stage_tables(spark: SparkSession, stages: WorkbookStages, out_dir: str) -> dict[str, str]:
+    """Write the allocation and every stage table as its own Parquet dataset under ``out_dir``.
+
+    Tables are written in dependency order and each later stage is built from
+    the written files of the stages it reads: the shared inputs are computed
+    once, not once per table, and a lost executor only repeats the current
+    write instead of the whole lineage. Returns the path of every table.
+    """
+    paths: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        paths[name] = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(paths[name])
+        return spark.read.parquet(paths[name])
+
+    wb_lines = write("workbook_lines", stages.lines)
+    wb_visits = write("workbook_visits", stages.visits)
+    base = WorkbookStages.from_inputs(wb_lines, wb_visits, stages.settings)
+    gl_costs = write("gl_cost_per_shift", base.gl_costs)
+    shares = write("class_hour_shares", base.shares)
+    phases = write("shift_phase", base.phases)
+    built = WorkbookStages.from_inputs(wb_lines, wb_visits, stages.settings, gl_costs, shares, phases)
+    hours_only = write("hours_only_gl_allocation", built.hours_only)
+    single_group = write("single_group_allocation", built.single_group)
+    ranked = write("top_rate_lines", built.ranked)
+    mixed = write("mixed_group_allocation", mixed_group_allocation(ranked, shares))
+    no_priority = write("no_priority_allocation", no_priority_allocation(ranked, shares, phases))
+    allocation = _conform(hours_only)
+    for part in (single_group, mixed, no_priority):
+        allocation = allocation.unionByName(_conform(part))
+    write("workbook_allocation", allocation)
+    return paths
+
+
+def published_manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Name, path and row count of every published table, counted from the written files."""
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows")
+             for name, path in paths.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def publish_stage_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write every stage table as its own Parquet dataset under ``out_dir``."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-
-
 def conserving_allocation(stages: WorkbookStages) -> DataFrame:
     """Ledger-to-class allocation that keeps every dollar.
 

@@ -344,8 +344,14 @@ def workbook_allocation_conserving(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def stage_tables_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Manifest of the workbook allocation and its intermediate tables, published for audit."""
-    return ledger.stage_manifest(LedgerRun(spark, base_dir).workbook.stage_tables())
+    """Publish the workbook allocation and its intermediate tables; return their manifest.
+
+    The tables are written under a fresh folder of the shared checkpoint
+    folder; the manifest names each table, its path and its row count.
+    """
+    out_dir = work_dir(spark, "stage_tables_sink")
+    paths = ledger.publish_stage_tables(spark, LedgerRun(spark, base_dir).workbook, out_dir)
+    return ledger.published_manifest(spark, paths)
 
 
 # Geo -----------------------------------------------------------------------

@@ -1,9 +1,21 @@
 """One finance run over a landing folder: the shared intermediate tables, built lazily.
 
 Every report reads the same cleaned visits, current cost lines, mappings and
-priced visits. ``LedgerRun`` builds each of them once as a DataFrame so that
-Catalyst sees one plan per report and can reuse identical exchanges; nothing
+priced visits. ``LedgerRun`` builds each of them once as a DataFrame; nothing
 is collected to the driver.
+
+A report that reads the same intermediate table through several branches
+(allocation reads priced visits and the feed four to ten times) would
+re-scan and re-shuffle the visit export once per branch, because each branch
+prunes other columns and Spark cannot reuse the exchanges. With ``keep=True``
+the shared tables are written once as Parquet under a fresh folder of
+``spark.checkpoint.dir`` and read back: every branch then scans only its
+columns of the written table, and the lineage is cut there, so a lost
+executor repeats at most the write in progress.
+
+``keep=None`` decides by size: small inputs are cheaper to recompute than to
+write and read back (fixed job costs dominate), so tables are kept only when
+the visit and cost-line exports together reach ``KEEP_MIN_BYTES`` on disk.
 """
 
 from __future__ import annotations
@@ -14,19 +26,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger import config
 from careledger.operators import claims, feed, ingest, ledger, mappings, pricing, sah, transactions
-from careledger.sources.tables import Tables
+from careledger.session import work_dir
+from careledger.sources.storage import path_size
+from careledger.sources.tables import Tables, table_path
+
+# Inputs from this size on (visits and cost lines, bytes on disk) keep shared tables.
+KEEP_MIN_BYTES = 256 * 1024 * 1024
 
 
 class LedgerRun:
-    """Lazily built inputs and intermediate tables of one run over ``base_dir``."""
+    """Lazily built inputs and intermediate tables of one run over ``base_dir``.
+
+    With ``keep`` the shared intermediate tables are written once under the
+    checkpoint folder and read back (see the module notes).
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str,
-                 settings: config.Settings = config.DEFAULT):
+                 settings: config.Settings = config.DEFAULT, keep: bool | None = False):
         self.spark = spark
         self.base_dir = base_dir
         self.settings = settings
+        self._keep_choice = keep
         self.tables = Tables(spark, base_dir)
 
+    @cached_property
+    def keep(self) -> bool:
+        """Whether shared tables are written and read back (decided by size when unset)."""
+        if self._keep_choice is not None:
+            return self._keep_choice
+        size = sum(path_size(self.spark, table_path(self.base_dir, t))
+                   for t in ("visits", "shift_costs"))
+        return size >= KEEP_MIN_BYTES
+
+    @cached_property
+    def kept_dir(self) -> str:
+        """Fresh folder of this run under ``spark.checkpoint.dir``."""
+        return work_dir(self.spark, "ledger_run")
+
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` itself, or with ``keep`` its written copy read back."""
+        if not self.keep:
+            return df
+        path = f"{self.kept_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # Landing ---------------------------------------------------------------
     @cached_property
     def visits(self) -> DataFrame:
@@ -63,7 +107,7 @@ class LedgerRun:
     @cached_property
     def cost_lines_gl(self) -> DataFrame:
         """Current cost lines with ledger account and code by trimmed rule name."""
-        return mappings.attach_gl(self.cost_lines, self.rule_map)
+        return self._kept("cost_lines_gl", mappings.attach_gl(self.cost_lines, self.rule_map))
 
     # Claims and pricing ----------------------------------------------------
     @cached_property
@@ -79,19 +123,20 @@ class LedgerRun:
     @cached_property
     def priced(self) -> DataFrame:
         """Every distinct visit, classed and claim-priced, all columns kept."""
-        return pricing.price_visits(self.visits, self.class_map, self.claims_per_visit)
+        return self._kept("priced", pricing.price_visits(self.visits, self.class_map,
+                                                         self.claims_per_visit))
 
     # Feed ------------------------------------------------------------------
     @cached_property
     def feed(self) -> DataFrame:
         """The full shift feed with flags, descriptors and ledger list."""
-        return feed.build_shift_feed(self.priced, self.cost_lines_gl)
+        return self._kept("feed", feed.build_shift_feed(self.priced, self.cost_lines_gl))
 
     # Invoices --------------------------------------------------------------
     @cached_property
     def accounts(self) -> DataFrame:
         """Invoice lines with revenue account and signed amount."""
-        return transactions.invoice_line_accounts(self.tables["invoice_lines"])
+        return self._kept("accounts", transactions.invoice_line_accounts(self.tables["invoice_lines"]))
 
     @cached_property
     def member_revenue(self) -> DataFrame:
@@ -100,11 +145,11 @@ class LedgerRun:
     # Package (SAH/HCP) variant ---------------------------------------------
     @cached_property
     def package_visits(self) -> DataFrame:
-        return sah.package_visits(self.visits_ingested, self.accounts)
+        return self._kept("package_visits", sah.package_visits(self.visits_ingested, self.accounts))
 
     @cached_property
     def sah_feed(self) -> DataFrame:
-        return sah.sah_feed(self.package_visits, self.cost_lines_gl)
+        return self._kept("sah_feed", sah.sah_feed(self.package_visits, self.cost_lines_gl))
 
     @cached_property
     def sah_cost_export(self) -> DataFrame:
@@ -113,5 +158,15 @@ class LedgerRun:
     # Workbook ledger allocation --------------------------------------------
     @cached_property
     def workbook(self) -> ledger.WorkbookStages:
-        return ledger.WorkbookStages(self.visits, self.cost_lines, self.wb_class_map,
-                                     self.wb_rule_map, self.settings)
+        stages = ledger.WorkbookStages(self.visits, self.cost_lines, self.wb_class_map,
+                                       self.wb_rule_map, self.settings)
+        if not self.keep:
+            return stages
+        # The base stages feed every branch of the allocation; keep them.
+        lines = self._kept("workbook_lines", stages.lines)
+        visits = self._kept("workbook_visits", stages.visits)
+        shares = self._kept("class_hour_shares", ledger.class_hour_shares(visits))
+        return ledger.WorkbookStages.from_inputs(
+            lines, visits, self.settings,
+            gl_costs=self._kept("gl_cost_per_shift", ledger.gl_cost_per_shift(lines, self.settings)),
+            shares=shares, phases=self._kept("shift_phase", ledger.shift_phase(shares)))

@@ -51,3 +51,15 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` when ``den`` is not 0, else null; never raises under ANSI."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+# Text that reads as true in exported flag columns (compared trimmed, any case).
+TRUE_WORDS = ("true", "t", "yes", "y")
+
+
+def parse_bool(c: Column | str) -> Column:
+    """Exported flag to boolean: ``true``, ``t``, ``yes``, ``y`` in any case, or a
+    non-zero number, is true; anything else, null included, is false."""
+    s = F.lower(strip_ws(_col(c).cast("string")))
+    number = to_number(s)
+    return F.coalesce(s.isin(*TRUE_WORDS) | (F.coalesce(number, F.lit(0.0)) != 0), F.lit(False))

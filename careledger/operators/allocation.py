@@ -333,3 +333,13 @@ def enriched_visits(priced: DataFrame, feed: DataFrame, lines_gl: DataFrame,
         out = out.withColumns({"sah_revenue": F.lit(None).cast("double"),
                                "sah_visit_revenue": F.lit(None).cast("double")})
     return out
+
+
+def sorted_detail(detail: DataFrame) -> DataFrame:
+    """The allocation detail in journal order: shift ID as text, account, class, then
+    location and class group so the order is total and repeatable.
+
+    A global sort (range-partitioned); use it only for the final export.
+    """
+    return detail.orderBy(F.col("shift_id").cast("string"), "GL_account", "Class", "Location",
+                          "class_group", "Rate", "allocated_cost")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.claims_text import claim_amount_cents, claim_visit_ids, split_cents
+from careledger.sources.exports import read_export_csv
 
 CLAIMS_EXPORT_COLUMNS = ("claim_line_id", "position", "visit_id", "amount", "source_file")
 
@@ -52,12 +53,10 @@ def claims_export(lines: DataFrame, allow_truncated: bool = False) -> DataFrame:
 def read_claim_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every monthly claim CSV in ``folder``, either suffix case, with its file name.
 
-    Files are read as text columns; ``source_file`` is the file's name.
+    Files are read as text columns aligned by header name; ``source_file`` is
+    the file's name.
     """
-    df = (spark.read.option("header", True).option("multiLine", True)
-          .option("escape", '"').option("pathGlobFilter", "*.[cC][sS][vV]")
-          .csv(folder))
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return read_export_csv(spark, folder, with_file_name=True)
 
 
 def write_claims_export(expanded: DataFrame, out_dir: str) -> None:

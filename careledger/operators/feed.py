@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.functions.numbers import MONEY, money, round_half_even, safe_ratio
+from careledger.functions.numbers import (MONEY, money, parse_bool, round_half_even, safe_ratio,
+                                         to_number)
 from careledger.functions.rules import pay_rule_flags
 from careledger.functions.text import strip_ws
 
@@ -258,3 +259,43 @@ def community_monthly_margin(priced: DataFrame, feed: DataFrame) -> DataFrame:
         round_half_even("_rev", 2).alias("revenue"),
         round_half_even("_cost", 2).alias("cost"),
         round_half_even(F.col("_rev") - F.col("_cost"), 2).alias("profit"))
+
+
+# Measures of a feed that default to 0 when a supplied feed lacks them.
+FEED_MEASURES = (
+    "revenue", "total_cost", "base_cost_without_allowances_vehicle_cost", "allowance_cost_total",
+    "travel_allowance_cost", "other_allowance_cost", "vehicle_cost", "profit", "visit_count",
+    "projected_hours", "actual_hours",
+)
+
+
+def conform_feed(feed: DataFrame) -> DataFrame:
+    """A shift feed supplied from outside (for example read back from CSV) in feed types.
+
+    Text measures become numbers (unreadable text null), absent measures 0;
+    flags are parsed from text (``yes``, ``t``, ``1`` ...) and absent flags are
+    false; IDs are trimmed text. A feed without ``margin`` gets the unrounded
+    profit over revenue where revenue is positive, as the feed computes it.
+    """
+    types = dict(feed.dtypes)
+    cols = {}
+    for c in ("shift_id", "helper_id"):
+        if c in types:
+            cols[c] = F.when(strip_ws(c) != "", strip_ws(c))
+    for c in FEED_MEASURES:
+        if c not in types:
+            cols[c] = F.lit(0.0)
+        elif types[c] == "string":
+            cols[c] = to_number(c)
+    for c in FLAG_COLUMNS:
+        if c not in types:
+            cols[c] = F.lit(False)
+        elif types[c] != "boolean":
+            cols[c] = parse_bool(c)
+    out = feed.withColumns(cols)
+    if "margin" not in out.columns:
+        out = out.withColumn("margin", F.when(F.col("revenue") > 0,
+                                              safe_ratio(F.col("profit"), F.col("revenue"))))
+    elif types["margin"] == "string":
+        out = out.withColumn("margin", to_number("margin"))
+    return out

@@ -7,21 +7,27 @@ is collected to the driver.
 A report that reads the same intermediate table through several branches
 (allocation reads priced visits and the feed four to ten times) would
 re-scan and re-shuffle the visit export once per branch, because each branch
-prunes other columns and Spark cannot reuse the exchanges. With ``keep=True``
-the shared tables are written once as Parquet under a fresh folder of
-``spark.checkpoint.dir`` and read back: every branch then scans only its
-columns of the written table, and the lineage is cut there, so a lost
-executor repeats at most the write in progress.
-
-``keep=None`` decides by size: small inputs are cheaper to recompute than to
-write and read back (fixed job costs dominate), so tables are kept only when
-the visit and cost-line exports together reach ``KEEP_MIN_BYTES`` on disk.
+prunes other columns and Spark cannot reuse the exchanges. ``keep`` makes
+such a report compute each shared table once:
+
+* ``"files"``: the table is written as Parquet under a fresh folder of
+  ``spark.checkpoint.dir`` and read back. Every branch scans only its columns
+  of the written table and the lineage is cut there, so a lost executor
+  repeats at most the write in progress.
+* ``"memory"``: the table is persisted (memory, spilling to disk); a lost
+  block is recomputed from its lineage.
+* ``"auto"``: ``"files"`` when the visit and cost-line exports together reach
+  ``KEEP_MIN_BYTES`` on disk, else ``"memory"``: small inputs are cheaper to
+  hold than to write and read back, large ones must not depend on executor
+  memory or on a long lineage.
+* ``"none"``: every branch computes the table again.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger import config
@@ -30,33 +36,37 @@ from careledger.session import work_dir
 from careledger.sources.storage import path_size
 from careledger.sources.tables import Tables, table_path
 
-# Inputs from this size on (visits and cost lines, bytes on disk) keep shared tables.
+# Inputs from this size on (visits and cost lines, bytes on disk) keep shared tables as files.
 KEEP_MIN_BYTES = 256 * 1024 * 1024
 
+KEEP_MODES = ("none", "memory", "files", "auto")
+
 
 class LedgerRun:
     """Lazily built inputs and intermediate tables of one run over ``base_dir``.
 
-    With ``keep`` the shared intermediate tables are written once under the
-    checkpoint folder and read back (see the module notes).
+    ``keep`` chooses how shared tables are held (see the module notes).
     """
 
     def __init__(self, spark: SparkSession, base_dir: str,
-                 settings: config.Settings = config.DEFAULT, keep: bool | None = False):
+                 settings: config.Settings = config.DEFAULT, keep: str = "none"):
+        if keep not in KEEP_MODES:
+            raise ValueError(f"keep must be one of {', '.join(KEEP_MODES)}")
         self.spark = spark
         self.base_dir = base_dir
         self.settings = settings
         self._keep_choice = keep
+        self._held: list[DataFrame] = []
         self.tables = Tables(spark, base_dir)
 
     @cached_property
-    def keep(self) -> bool:
-        """Whether shared tables are written and read back (decided by size when unset)."""
-        if self._keep_choice is not None:
+    def keep(self) -> str:
+        """How shared tables are held: ``"none"``, ``"memory"`` or ``"files"``."""
+        if self._keep_choice != "auto":
             return self._keep_choice
         size = sum(path_size(self.spark, table_path(self.base_dir, t))
                    for t in ("visits", "shift_costs"))
-        return size >= KEEP_MIN_BYTES
+        return "files" if size >= KEEP_MIN_BYTES else "memory"
 
     @cached_property
     def kept_dir(self) -> str:
@@ -64,12 +74,22 @@ class LedgerRun:
         return work_dir(self.spark, "ledger_run")
 
     def _kept(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` itself, or with ``keep`` its written copy read back."""
-        if not self.keep:
-            return df
-        path = f"{self.kept_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        """``df`` held as ``keep`` says: itself, persisted, or written and read back."""
+        if self.keep == "memory":
+            held = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._held.append(held)
+            return held
+        if self.keep == "files":
+            path = f"{self.kept_dir}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        return df
+
+    def release(self) -> None:
+        """Drop the persisted tables of this run once its reports have been written."""
+        for held in self._held:
+            held.unpersist()
+        self._held.clear()
 
     # Landing ---------------------------------------------------------------
     @cached_property
@@ -160,7 +180,7 @@ class LedgerRun:
     def workbook(self) -> ledger.WorkbookStages:
         stages = ledger.WorkbookStages(self.visits, self.cost_lines, self.wb_class_map,
                                        self.wb_rule_map, self.settings)
-        if not self.keep:
+        if self.keep == "none":
             return stages
         # The base stages feed every branch of the allocation; keep them.
         lines = self._kept("workbook_lines", stages.lines)

@@ -11,13 +11,27 @@ MULTI_BRANCH = ["enriched_visits", "visit_cost_allocation", "allocation_detail",
                 "helper_hours_allocation", "community_monthly_margin"]
 
 
+def _forced(monkeypatch, mode):
+    monkeypatch.setattr(run_module.LedgerRun, "keep", property(lambda self: mode))
+
+
+@pytest.mark.parametrize("mode", ["memory", "files"])
 @pytest.mark.parametrize("name", MULTI_BRANCH)
-def test_kept_tables_give_same_rows(spark, monkeypatch, name):
+def test_kept_tables_give_same_rows(spark, monkeypatch, name, mode):
     base = data_dir("odd")
-    monkeypatch.setattr(run_module, "KEEP_MIN_BYTES", 10 ** 15)
+    _forced(monkeypatch, "none")
     recomputed = getattr(queries, name)(spark, base)
-    monkeypatch.setattr(run_module, "KEEP_MIN_BYTES", 0)
+    _forced(monkeypatch, mode)
     kept = getattr(queries, name)(spark, base)
     # Columns read back from files are all nullable; names and types must agree.
     assert [(f.name, f.dataType) for f in kept.schema] == [(f.name, f.dataType) for f in recomputed.schema]
     assert_same_rows(kept, recomputed.columns, [tuple(r) for r in recomputed.collect()])
+
+
+def test_auto_keep_chooses_by_input_size(spark, monkeypatch):
+    base = data_dir("sf0.001")
+    assert run_module.LedgerRun(spark, base, keep="auto").keep == "memory"
+    monkeypatch.setattr(run_module, "KEEP_MIN_BYTES", 0)
+    assert run_module.LedgerRun(spark, base, keep="auto").keep == "files"
+    with pytest.raises(ValueError):
+        run_module.LedgerRun(spark, base, keep="always")

@@ -114,10 +114,14 @@ class IncrementalFeed:
         if visits_all is None:
             recomputed = None
         else:
-            visits = ingest.clean_visits(visits_all).join(touched, "shift_id", "left_semi")
+            # Only rows of touched shifts are read past the scan: the history is
+            # filtered before it is de-duplicated, never shuffled whole.
+            lookup = mappings.bounded_broadcast(touched)
+            visits = ingest.clean_visits(visits_all.join(
+                lookup, clean_id("visit_shift_id") == lookup["shift_id"], "left_semi"))
             priced = pricing.price_visits(visits, self.class_map, self.claims_per_visit)
             if costs_all is not None:
-                lines = ingest.current_cost_lines(costs_all).join(touched, "shift_id", "left_semi")
+                lines = self._touched_lines(costs_all, lookup)
             else:
                 lines = self._empty_lines()
             recomputed = feed.build_shift_feed(priced, mappings.attach_gl(lines, self.rule_map))
@@ -132,6 +136,21 @@ class IncrementalFeed:
             return
         new.write.mode("overwrite").parquet(f"{self.feed_root}/version={batch_id + 1}")
 
+    @staticmethod
+    def _touched_lines(costs_all: DataFrame, touched: DataFrame) -> DataFrame:
+        """Current cost lines of the touched shifts, from their whole version history.
+
+        A line is a candidate when any of its versions names a touched shift;
+        its latest version is taken over all its versions and kept when that
+        version's shift is touched, so a line moved to an untouched shift by a
+        correction is not pulled back to its old shift.
+        """
+        named = costs_all.join(touched, clean_id(costs_all["shift_id"]) == touched["shift_id"],
+                               "left_semi")
+        candidates = named.select("shift_cost_line_id").distinct()
+        current = ingest.current_cost_lines(costs_all.join(candidates, "shift_cost_line_id", "left_semi"))
+        return current.join(touched, "shift_id", "left_semi")
+
     def _empty_lines(self) -> DataFrame:
         schema = ("shift_cost_line_id bigint, shift_id string, helper_id string, rule_name string, "
                   "rate string, units double, shift_cost_line_amount double, shift_updated_at timestamp")

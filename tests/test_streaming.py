@@ -88,3 +88,61 @@ def test_incremental_feed_equals_batch_feed_after_every_batch(spark, scratch_dir
         expected = queries.shift_feed(spark, os.path.join(received, f"{k}")).select(
             "shift_id", "helper_id", "revenue", "total_cost", "profit", "margin", "visit_count")
         assert rows(incremental_feed_table(store)) == rows(expected)
+
+
+def test_incremental_feed_follows_a_line_moved_to_another_shift(spark, scratch_dir):
+    """A correction moves a cost line from shift 7001 to 7003; a later batch touches only 7001."""
+    import datetime
+
+    from careledger.operators import feed as feed_ops
+    from careledger.operators import ingest, mappings, pricing
+    from careledger.sources.tables import Tables
+
+    base = data_dir("sf0.001")
+    vschema = spark.read.parquet(os.path.join(base, "visits.parquet")).schema
+    cschema = spark.read.parquet(os.path.join(base, "shift_costs.parquet")).schema
+    t0 = datetime.datetime(2026, 8, 1, 9, 0)
+
+    def visit(visit_id, shift, price):
+        row = {f.name: None for f in vschema.fields}
+        row.update(visit_id=visit_id, visit_shift_id=shift, helper_id="55", visit_projected_price=price,
+                   actual_visit_hours=1.0, membership_funding_scheme="Private", visit_rate="45",
+                   visit_scheduled_start_time=t0, visit_scheduled_end_time=t0, exported_at=t0)
+        return spark.createDataFrame([row], vschema)
+
+    def line(line_id, shift, units, updated):
+        row = {f.name: None for f in cschema.fields}
+        row.update(shift_cost_line_id=line_id, shift_id=shift, helper_id="55", rate="$40.00", units=units,
+                   shift_cost_line_amount=40.0, rule_name="Ordinary Hours", shift_updated_at=updated,
+                   shift_created_at=t0)
+        return spark.createDataFrame([row], cschema)
+
+    # Made-up visits and payroll lines for the test.
+    batches = [
+        (visit(900001, "7001", 80.0).unionByName(visit(900002, "7003", 90.0)),
+         line(800001, "7001", 2.0, t0)),
+        (None, line(800001, " 7003.0", 2.0, t0 + datetime.timedelta(days=3))),
+        (visit(900003, "7001", 70.0), None),
+    ]
+    store = IncrementalFeed(spark, base, os.path.join(scratch_dir, "store"))
+    seen_v, seen_c = [], []
+    ref = Tables(spark, base)
+    class_map = mappings.class_map_load(ref["rate_classes"])
+    rule_map = mappings.rule_map_load(ref["rule_accounts"])
+    for batch_id, (v, c) in enumerate(batches):
+        store.apply(v, c, batch_id)
+        seen_v += [v] if v is not None else []
+        seen_c += [c] if c is not None else []
+        all_v = seen_v[0]
+        for part in seen_v[1:]:
+            all_v = all_v.unionByName(part)
+        all_c = seen_c[0]
+        for part in seen_c[1:]:
+            all_c = all_c.unionByName(part)
+        priced = pricing.price_visits(ingest.clean_visits(all_v), class_map, store.claims_per_visit)
+        lines = mappings.attach_gl(ingest.current_cost_lines(all_c), rule_map)
+        expected = feed_ops.build_shift_feed(priced, lines).select(
+            "shift_id", "helper_id", "revenue", "total_cost", "profit", "margin", "visit_count")
+        assert rows(incremental_feed_table(store)) == rows(expected), batch_id
+    final = {r["shift_id"]: r["total_cost"] for r in incremental_feed_table(store).collect()}
+    assert final == {"7001": 0.0, "7003": 80.0}

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from careledger import config
 from careledger.functions.numbers import MONEY, money, round_half_even
 from careledger.functions.rules import class_group_digits, is_aged_care
+from careledger.operators.joins import attach
 
 HELPER_METHOD = "helper_hours_weighted"
 GL_CLASS_METHOD = "shift_gl_class_weighted"
@@ -72,7 +73,7 @@ def allocation_status(visits: DataFrame, helper_hours: DataFrame) -> DataFrame:
     ``visits`` must carry ``in_feed``. Later reasons take priority:
     zero helper hours, then no shift match, then missing helper, then missing shift.
     """
-    joined = visits.join(helper_hours, "helper_id", "left")
+    joined = attach(visits, helper_hours, "helper_id")
     hh = F.coalesce(F.col("_helper_hours"), F.lit(0).cast(MONEY))
     has_helper = F.col("helper_id").isNotNull()
     has_shift = F.col("shift_id").isNotNull()
@@ -101,14 +102,14 @@ def helper_hours_allocation(visits: DataFrame, feed: DataFrame, denominator: str
     status = allocation_status(marked, helper_hours_table(marked, "feed"))
     if denominator == "all":
         all_hours = helper_hours_table(marked, "all").withColumnRenamed("_helper_hours", "_all_hours")
-        status = status.join(all_hours, "helper_id", "left").withColumns({
+        status = attach(status, all_hours, "helper_id").withColumns({
             "helper_hours": F.coalesce(F.col("_all_hours"), F.lit(0).cast(MONEY)).cast("double"),
         })
         status = status.withColumn(
             "allocation_ok",
             F.col("helper_id").isNotNull() & F.col("in_feed") & (F.col("helper_hours") > 0),
         ).drop("_all_hours")
-    costed = status.join(helper_cost_table(feed), "helper_id", "left")
+    costed = attach(status, helper_cost_table(feed), "helper_id")
     cost = F.coalesce(F.col("_helper_cost"), F.lit(0).cast(MONEY)).cast("double")
     share = F.when(F.col("allocation_ok"),
                    cost * (_hours() / F.col("helper_hours")) * F.lit(settings.on_cost))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from careledger.functions.json_fields import profile_coordinates
 from careledger.functions.text import clean_text
+from careledger.operators.joins import attach
 
 
 def latest_profiles(profiles: DataFrame) -> DataFrame:
@@ -26,23 +27,29 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
 
 def geo_enrichment(visits: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per visit with its client's coordinates, null when unknown or malformed."""
-    joined = visits.join(latest_profiles(profiles), "membership_key", "left")
+    joined = attach(visits, latest_profiles(profiles), "membership_key")
     return joined.select("visit_id", F.col("membership_key").alias("membership_id"),
                          "latitude", "longitude")
 
 
 def geo_enrichment_stats(visits: DataFrame, profiles: DataFrame) -> DataFrame:
-    """How well profiles cover the visits: rows, IDs, IDs matched, failed and with coordinates."""
-    joined = visits.join(latest_profiles(profiles), "membership_key", "left")
+    """How well profiles cover the visits: rows, IDs, IDs matched, failed and with coordinates.
+
+    Visits are counted per client first, so the join meets one row per client
+    and the large group-residence account is never one task's worth of rows.
+    """
+    per_client = visits.groupBy("membership_key").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = per_client.join(latest_profiles(profiles), "membership_key", "left")
     key = F.col("membership_key")
     matched = F.col("_profile").isNotNull()
     coords = F.col("latitude").isNotNull()
     stats = joined.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(key).alias("rows_with_id"),
-        F.count_distinct(key).alias("distinct_ids"),
-        F.count_distinct(F.when(matched, key)).alias("ids_matched"),
-        F.count_distinct(F.when(coords, key)).alias("ids_with_coordinates"))
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(key.isNotNull(), F.col("_rows"))), F.lit(0)).cast("bigint")
+        .alias("rows_with_id"),
+        F.count(key).alias("distinct_ids"),
+        F.count(F.when(matched, key)).alias("ids_matched"),
+        F.count(F.when(coords, key)).alias("ids_with_coordinates"))
     return stats.select("rows", "rows_with_id", "distinct_ids", "ids_matched",
                         (F.col("distinct_ids") - F.col("ids_matched")).alias("ids_failed"),
                         "ids_with_coordinates")
@@ -56,7 +63,7 @@ def enrich_first_n(visits: DataFrame, profiles: DataFrame, n: int = 100) -> Data
     first = visits.select("visit_id").orderBy("visit_id").limit(n).withColumn("enriched", F.lit(True))
     marked = visits.join(first, "visit_id", "left")
     enriched = F.coalesce(F.col("enriched"), F.lit(False))
-    joined = marked.join(latest_profiles(profiles), "membership_key", "left")
+    joined = attach(marked, latest_profiles(profiles), "membership_key")
     return joined.select("visit_id", F.when(enriched, F.col("latitude")).alias("latitude"),
                          F.when(enriched, F.col("longitude")).alias("longitude"),
                          enriched.alias("enriched"))

@@ -13,19 +13,9 @@ from pyspark.sql import functions as F
 
 from careledger.functions.rules import gl_code, rate_key
 from careledger.functions.text import strip_ws
+from careledger.operators.joins import bounded_broadcast
 from careledger.sources.tables import ORD, require_columns, with_ordinal
 
-# Lookups above this many rows are joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _first_per_key(df: DataFrame, key: str, values: list[str]) -> DataFrame:
     """Keep the first stored row per key, whole, even if its values are null."""
     first = df.groupBy(key).agg(F.min_by(F.struct(*values), ORD).alias("_first"))

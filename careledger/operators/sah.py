@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from careledger import config
 from careledger.functions.numbers import MONEY, money, round_half_even
 from careledger.operators.feed import build_shift_feed
+from careledger.operators.joins import attach
 
 PACKAGE_SCHEMES = ("sah", "hcp")
 
@@ -57,8 +58,8 @@ def helper_share_allocation(visits: DataFrame, feed: DataFrame,
     hours = (visits.filter(F.col("helper_id").isNotNull()).groupBy("helper_id")
              .agg(F.sum(money(F.coalesce(F.col("actual_hours"), F.lit(0.0)))).cast("double")
                   .alias("_helper_hours")))
-    v = (visits.join(in_feed, "shift_id", "left").join(helper_cost, "helper_id", "left")
-         .join(hours, "helper_id", "left"))
+    per_helper = helper_cost.join(hours, "helper_id", "full_outer")
+    v = attach(visits.join(in_feed, "shift_id", "left"), per_helper, "helper_id")
     h = F.coalesce(F.col("actual_hours"), F.lit(0.0))
     hh = F.coalesce(F.col("_helper_hours"), F.lit(0.0))
     ok = F.col("helper_id").isNotNull() & F.coalesce(F.col("_in_feed"), F.lit(False)) & (hh > 0)
@@ -99,7 +100,8 @@ def sah_enriched_visits(pkg_visits: DataFrame, feed: DataFrame, member_revenue:
     costed = helper_share_allocation(chosen, feed, settings)
     member_hours = (chosen.filter(F.col("membership_uuid").isNotNull()).groupBy("membership_uuid")
                     .agg(F.sum(F.coalesce(F.col("actual_hours"), F.lit(0.0))).alias("_mh")))
-    v = costed.join(member_revenue, "membership_uuid", "left").join(member_hours, "membership_uuid", "left")
+    per_member = member_revenue.join(member_hours, "membership_uuid", "full_outer")
+    v = attach(costed, per_member, "membership_uuid")
     rev = F.coalesce(F.col("sah_revenue"), F.lit(0.0))
     h = F.coalesce(F.col("actual_hours"), F.lit(0.0))
     share = F.when(F.coalesce(F.col("_mh"), F.lit(0.0)) > 0, rev * h / F.col("_mh")).otherwise(0.0)

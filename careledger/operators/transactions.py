@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from careledger import config
 from careledger.functions.numbers import MONEY, money, round_half_even, to_number
 from careledger.functions.text import clean_text, lower_trim, strip_ws
+from careledger.operators.joins import attach
 
 INVOICE_ACCOUNT_COLUMNS = ("invoice_line_id", "membership_uuid", "revenue_account", "signed_amount")
 
@@ -89,9 +90,10 @@ def spread_member_revenue(visits: DataFrame, revenue: DataFrame,
     hours = (source.filter(F.col("membership_uuid").isNotNull()).groupBy("membership_uuid")
              .agg(F.sum(money(F.coalesce(F.col("actual_hours"), F.lit(0.0)))).cast("double")
                   .alias("member_hours")))
-    joined = (visits.drop("sah_revenue", "sah_visit_revenue", "member_hours")
-              .join(revenue, "membership_uuid", "left")
-              .join(hours, "membership_uuid", "left"))
+    # Revenue and hours meet at member grain first, so the visits are joined once.
+    per_member = revenue.join(hours, "membership_uuid", "full_outer")
+    joined = attach(visits.drop("sah_revenue", "sah_visit_revenue", "member_hours"), per_member,
+                    "membership_uuid")
     h = F.coalesce(F.col("actual_hours"), F.lit(0.0))
     mh = F.coalesce(F.col("member_hours"), F.lit(0.0))
     rev = F.col("sah_revenue")

@@ -76,6 +76,9 @@ class Settings:
     rate_ranked_gl_codes: tuple = RATE_RANKED_GL_CODES
     # Expanded claims: split a list that ends in "..." instead of leaving it unresolved.
     allow_truncated_claims: bool = False
+    # Visit cost allocation ranks lines by their currency rate; False reads the rate
+    # text as a plain number, so "$39.37" counts as 0 (older exports' behaviour).
+    currency_rates: bool = True
 
 
 DEFAULT = Settings()

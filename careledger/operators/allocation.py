@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careledger import config
-from careledger.functions.numbers import MONEY, money, round_half_even
+from careledger.functions.numbers import MONEY, money, round_half_even, to_number
 from careledger.functions.rules import class_group_digits, is_aged_care
 from careledger.operators.joins import attach
 
@@ -132,15 +132,19 @@ def helper_cost_from_visits(visits: DataFrame, feed: DataFrame) -> DataFrame:
 
 # Shift, ledger account and class ---------------------------------------------
 
-def allocatable_lines(lines_gl: DataFrame) -> DataFrame:
+def allocatable_lines(lines_gl: DataFrame, currency_rates: bool = True) -> DataFrame:
     """Lines that allocation can use: a shift, a numeric ledger code and non-zero cost.
 
-    The rate is the parsed currency rate, 0 when missing.
+    The rate is the parsed currency rate, 0 when missing. With
+    ``currency_rates=False`` the rate text is read as a plain number, so a rate
+    written ``$39.37`` counts as 0 and every such line ties for the top rate
+    (how older exports were allocated; kept to reproduce past journals).
     """
+    rate = F.col("rate_value") if currency_rates else to_number("rate")
     return lines_gl.filter(
         F.col("shift_id").isNotNull() & F.col("gl_code").isNotNull() & (F.col("row_cost") != 0)
     ).select("shift_id", F.col("gl_code").alias("gl"),
-             F.coalesce(F.col("rate_value"), F.lit(0.0)).alias("rate"), "row_cost")
+             F.coalesce(rate, F.lit(0.0)).alias("rate"), "row_cost")
 
 
 def account_pools(lines: DataFrame, shift_stats: DataFrame,
@@ -211,7 +215,8 @@ def gl_class_allocation(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
     """
     stats = shift_hour_stats(visits.filter(F.col("in_feed")))
     feed_keys = feed.select("shift_id")
-    lines = allocatable_lines(lines_gl).join(feed_keys, "shift_id", "left_semi")
+    lines = allocatable_lines(lines_gl, settings.currency_rates).join(
+        feed_keys, "shift_id", "left_semi")
     pools = account_pools(lines, stats, settings).groupBy("shift_id").agg(
         F.sum("pool_plain").cast("double").alias("_plain"),
         F.sum("pool_high").cast("double").alias("_high"),
@@ -245,7 +250,8 @@ def visit_cost_allocation(visits: DataFrame, feed: DataFrame, lines_gl: DataFram
     exists, at the cost of one small emptiness check).
     """
     if method == "auto":
-        method = "helper" if allocatable_lines(lines_gl).isEmpty() else "gl_class"
+        usable = allocatable_lines(lines_gl, settings.currency_rates)
+        method = "helper" if usable.isEmpty() else "gl_class"
     if method == "helper":
         return helper_hours_allocation(visits, feed, settings=settings)
     marked = with_feed_membership(visits, feed)
@@ -274,7 +280,8 @@ def allocation_detail(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
     units = v.groupBy("shift_id", "_class", "_loc", "_cg").agg(
         F.sum(_hours()).alias("_h"), F.count(F.lit(1)).alias("_n"))
     visited = stats.select("shift_id")
-    lines = allocatable_lines(lines_gl).join(visited, "shift_id", "left_semi")
+    lines = allocatable_lines(lines_gl, settings.currency_rates).join(
+        visited, "shift_id", "left_semi")
     pools = account_pools(lines, stats, settings)
     line_sum = pools.groupBy("shift_id").agg(F.sum("gl_total").cast("double").alias("_L"))
     feed_cost = feed.select("shift_id", F.col("total_cost").alias("_F"))

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from careledger.functions.numbers import parse_currency
 from careledger.functions.text import clean_id, clean_text, lower_trim
 from careledger.sources.storage import read_latest_version
-from careledger.sources.tables import require_columns
+from careledger.sources.tables import canonical_columns, require_columns
 
 VISIT_REQUIRED = ("visit_id", "visit_shift_id", "visit_projected_price")
 
+# Other spellings of visit columns in older exports.
+VISIT_ALIASES = {"visit_id": ("visit_id",), "visit_shift_id": ("shift_id",),
+                 "visit_projected_price": ("visit_projected_price",)}
+
 VISITS_INGEST_COLUMNS = (
     "visit_id", "shift_id", "helper_id", "membership_uuid", "membership_community_name",
     "scheme", "visit_rate", "price", "actual_hours", "projected_hours", "exported_at",
@@ -30,6 +34,7 @@ def clean_visits(raw: DataFrame) -> DataFrame:
     lower-cased, a missing price becomes 0 and hours stay nullable. Columns the
     rules do not touch pass through unchanged.
     """
+    raw = canonical_columns(raw, VISIT_ALIASES)
     require_columns(raw, VISIT_REQUIRED, "visits")
     # Repeated export rows are identical copies, so any one row per visit_id will do.
     distinct = raw.dropDuplicates(["visit_id"])

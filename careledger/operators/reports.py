@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,29 +39,76 @@ def mapping_coverage(visit_revenue: DataFrame, wb_lines: DataFrame) -> DataFrame
             .unionByName(c.select(F.lit("cost_lines").alias("subject"), "rows", "unmapped")))
 
 
+def exact_quantiles(values: DataFrame, col: str, probs: tuple[float, ...],
+                    buckets: int = 1024) -> list[float | None]:
+    """Exact quantiles of ``col`` (linear interpolation between order statistics) without
+    bringing the values to one task.
+
+    Values are reduced to (value, count) pairs; approximate quantile bounds cut
+    the distinct values into about ``buckets`` ranges; per-range counts (at
+    most ``buckets`` rows) locate the range and local rank of every order
+    statistic needed; only those few ranges are sorted, each in its own task.
+    Returns one value per probability, ``None`` when there are no values.
+    """
+    counted = (values.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_x"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    probe = [i / buckets for i in range(1, buckets)]
+    summary = counted.agg(F.sum("_n").alias("total"),
+                          F.percentile_approx("_x", probe, 10 * buckets).alias("bounds")).first()
+    total = summary["total"] or 0
+    if total == 0:
+        return [None for _ in probs]
+    bounds = sorted({b for b in (summary["bounds"] or []) if math.isfinite(b)})
+    literal = ("array(" + ", ".join(f"CAST({b!r} AS DOUBLE)" for b in bounds) + ")" if bounds
+               else "CAST(array() AS array<double>)")
+    ranged = counted.withColumn("_b", F.expr(f"size(filter({literal}, b -> b < _x))"))
+    sizes = sorted((r["_b"], r["_s"])
+                   for r in ranged.groupBy("_b").agg(F.sum("_n").alias("_s")).collect())
+    # Zero-based ranks of the order statistics each probability interpolates between.
+    positions = [p * (total - 1) for p in probs]
+    ranks = sorted({int(pos // 1) for pos in positions}
+                   | {min(int(pos // 1) + 1, total - 1) for pos in positions})
+    located = {}
+    start = 0
+    for b, size in sizes:
+        for r in ranks:
+            if start <= r < start + size:
+                located[r] = (b, r - start)
+        start += size
+    order = Window.partitionBy("_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    cumulated = (ranged.filter(F.col("_b").isin(sorted({b for b, _ in located.values()})))
+                 .withColumn("_upto", F.sum("_n").over(order)))
+    hits = F.array(*[F.when((F.col("_b") == b) & (F.col("_upto") - F.col("_n") <= local)
+                            & (F.lit(local) < F.col("_upto")), F.lit(r))
+                     for r, (b, local) in located.items()])
+    picked = (cumulated.select("_x", F.explode(hits).alias("_rank"))
+              .filter(F.col("_rank").isNotNull()).collect())
+    value_at = {r["_rank"]: r["_x"] for r in picked}
+    out = []
+    for pos in positions:
+        lo = int(pos // 1)
+        hi = min(lo + 1, total - 1)
+        frac = pos - lo
+        out.append(value_at[lo] if hi == lo or frac == 0 else
+                   value_at[lo] + frac * (value_at[hi] - value_at[lo]))
+    return out
+
+
 def cost_profile(wb_lines: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of the workbook amount.
 
-    Exact quartiles need every distinct value in one place; values are first
-    reduced to (value, count) pairs across the cluster, so the final step
-    holds one entry per distinct amount rather than one per line.
+    Moments are one distributed aggregate; the quartiles come from
+    ``exact_quantiles``, which sorts only the few value ranges that hold them.
     """
     amounts = wb_lines.filter(F.col("amount").isNotNull()).select(F.col("amount").alias("x"))
+    p25, p50, p75 = exact_quantiles(amounts, "x", (0.25, 0.5, 0.75))
     moments = amounts.agg(
         F.count(F.lit(1)).alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"), F.max("x").alias("max"))
-    counted = amounts.groupBy("x").agg(F.count(F.lit(1)).alias("_n"))
-    quartiles = counted.agg(F.percentile(F.col("x"), [0.25, 0.5, 0.75], F.col("_n")).alias("_q"))
-    parts = (moments.select("count", "mean", "std", "min", "max",
-                            *[F.lit(None).cast("double").alias(p) for p in ("p25", "p50", "p75")])
-             .unionByName(quartiles.select(
-                 F.lit(None).cast("bigint").alias("count"), *[F.lit(None).cast("double").alias(c)
-                                                            for c in ("mean", "std", "min", "max")],
-                 F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))))
-    combined = parts.agg(*[F.max(c).alias(c) for c in ("count", "mean", "std", "min", "p25",
-                                                        "p50", "p75", "max")])
-    return combined.select(F.coalesce(F.col("count"), F.lit(0).cast("bigint")).alias("count"),
-                           "mean", "std", "min", "p25", "p50", "p75", "max")
+    return moments.select(
+        "count", "mean", "std", "min",
+        *[F.lit(v).cast("double").alias(name) for name, v in (("p25", p25), ("p50", p50), ("p75", p75))],
+        "max")
 
 
 def cost_profile_approx(wb_lines: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -30,13 +30,13 @@ def invoiced_members(accounts: DataFrame) -> DataFrame:
 def package_visits(visits_ingested: DataFrame, accounts: DataFrame) -> DataFrame:
     """SAH and HCP visits of invoiced clients, at their projected price."""
     pkg = visits_ingested.filter(F.col("scheme").isin(*PACKAGE_SCHEMES))
-    return pkg.join(invoiced_members(accounts), "membership_uuid", "left_semi")
+    return attach(pkg, invoiced_members(accounts), "membership_uuid", "left_semi")
 
 
 def sah_visits_without_invoices(visits_ingested: DataFrame, accounts: DataFrame) -> DataFrame:
     """SAH and HCP visits whose client has no invoice line (or no account at all)."""
     pkg = visits_ingested.filter(F.col("scheme").isin(*PACKAGE_SCHEMES))
-    return pkg.join(invoiced_members(accounts), "membership_uuid", "left_anti").select(
+    return attach(pkg, invoiced_members(accounts), "membership_uuid", "left_anti").select(
         "visit_id", "membership_uuid", "scheme", "shift_id", "price")
 
 

@@ -118,3 +118,21 @@ def test_helper_hours_denominator_and_status(spark):
     alone = visits.filter("visit_id = 2")
     reason = allocation.helper_hours_allocation(alone, feed, "feed").collect()[0].allocation_reason
     assert reason == "zero_helper_hours"
+
+
+@pytest.mark.parametrize("currency_rates, expected", [(True, (60.0, 120.0)), (False, (180.0, 0.0))])
+def test_rates_written_as_currency_rank_lines(spark, currency_rates, expected):
+    """Read as plain numbers, "$60.00" and "$40.00" are both 0 and tie: aged care takes every line."""
+    from careledger import config
+
+    visits = spark.createDataFrame([
+        (1, "S", "h1", "12 Aged Care", 1.0, True, 180.0),
+        (2, "S", "h1", "13 Disability", 3.0, True, 180.0),
+    ], VISIT_SCHEMA)
+    feed = spark.createDataFrame([("S", 180.0)], "shift_id string, total_cost double")
+    lines = spark.createDataFrame([("S", 50001, 60.0, "$60.00", 60.0), ("S", 50001, 40.0, "$40.00", 120.0)],
+                                  "shift_id string, gl_code int, rate_value double, rate string, row_cost double")
+    settings = config.Settings(currency_rates=currency_rates)
+    out = allocation.gl_class_allocation(visits, lines, feed, settings)
+    got = {r.visit_id: r.visit_cost_allocated for r in out.collect()}
+    assert (round(got[1] / 1.2075, 2), round(got[2] / 1.2075, 2)) == pytest.approx(expected, abs=0.011)

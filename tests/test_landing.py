@@ -78,3 +78,13 @@ def test_scans_read_only_needed_columns(spark):
     df = queries.vhc_claim_rates(spark, data_dir("sf0.001"))
     plan = plan_text(df)
     assert "ReadSchema: struct<claim_id:bigint,visit_id:bigint,service_type:string,copayment_amount:double>" in plan
+
+
+def test_visits_accept_older_column_spellings(spark):
+    base = data_dir("odd")
+    original = spark.read.parquet(os.path.join(base, "visits.parquet"))
+    renamed = original.withColumnsRenamed({"visit_id": "Visit_ID", "visit_shift_id": "shift_id"})
+    cols = ["visit_id", "shift_id", "helper_id", "price"]
+    got = sorted(tuple(r) for r in ingest.clean_visits(renamed).select(cols).collect())
+    expected = sorted(tuple(r) for r in ingest.clean_visits(original).select(cols).collect())
+    assert got == expected

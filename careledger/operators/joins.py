@@ -1,31 +1,52 @@
-"""Joining small per-key tables onto visit-grain tables without a hot-key task.
+"""Joining per-key tables onto visit-grain tables without a hot-key task.
 
 Member, helper and profile tables hold one row per key, but the visit side of
-the join is skewed: one client account (a group residence) holds a large share
-of all visits, so a shuffled join sends all of its visits to one task. A
-per-key table whose row count is checked to be small is broadcast instead:
-the visit side is then joined where it lies and no key can overload a task.
-Beyond the bound the join is shuffled, and adaptive execution splits the
-partition of a skewed key (``spark.sql.adaptive.skewJoin.enabled``).
+such a join is skewed: one client account (a group residence) holds a large
+share of all visits. Two checks of size keep that account from landing in one
+task, neither of which costs an extra pass over the data:
+
+* fixed-size lookups (the mapping tables) are counted, which is cheap for them,
+  and broadcast when under ``BROADCAST_ROW_LIMIT`` rows (``bounded_broadcast``);
+* per-key tables derived from the large tables are joined plainly and left to
+  adaptive execution, which measures the per-key side after its shuffle: under
+  ``spark.sql.adaptive.autoBroadcastJoinThreshold`` the join becomes a
+  broadcast join read locally, above it the partition of a skewed key is split
+  (``spark.sql.adaptive.skewJoin.enabled``). Counting such a table up front
+  would compute it twice.
 """
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Per-key tables up to this many rows are broadcast; larger ones are shuffled.
+# Lookups up to this many rows are broadcast; larger ones are shuffled.
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# Outcome of the row check per DataFrame, so a lookup joined several times is counted once.
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
+
+    Meant for small inputs that are cheap to count (mappings, a batch's keys).
+    """
+    checked = _CHECKED.setdefault(df, {})
+    if max_rows not in checked:
+        checked[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if checked[max_rows] else df
+
 
+def attach(big: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join a per-key table derived from large inputs onto ``big``.
 
-def attach(big: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left",
-           max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``per_key`` (one row per key) onto ``big``, broadcasting it when it is small."""
-    return big.join(bounded_broadcast(per_key, max_rows), on, how)
+    Sides are reduced to one row per key before this join (revenue and hours
+    of a member are joined to each other first), so ``big`` meets each key
+    once; broadcast or skew splitting is chosen at run time from the measured
+    size of ``per_key``.
+    """
+    return big.join(per_key, on, how)

@@ -41,7 +41,7 @@ def rule_map_load(raw: DataFrame) -> DataFrame:
 
 def attach_class(visits: DataFrame, class_map: DataFrame) -> DataFrame:
     """Add ``rate_key``, ``class_name`` and ``mapped`` to visits by their visit rate."""
-    lookup = bounded_broadcast(class_map.withColumn("_mapped", F.lit(True)))
+    lookup = bounded_broadcast(class_map).withColumn("_mapped", F.lit(True))
     keyed = visits.withColumn("rate_key", rate_key("visit_rate"))
     joined = keyed.join(lookup, "rate_key", "left")
     return joined.withColumn("mapped", F.coalesce(F.col("_mapped"), F.lit(False))).drop("_mapped")
@@ -80,7 +80,7 @@ def workbook_rule_map(raw: DataFrame) -> DataFrame:
 
 def attach_workbook_gl(lines: DataFrame, wb_rules: DataFrame) -> DataFrame:
     """Add the workbook ``gl_account`` to cost lines by exact rule name."""
-    lookup = bounded_broadcast(wb_rules.withColumnRenamed("gl_account", "wb_gl_account"))
+    lookup = bounded_broadcast(wb_rules).withColumnRenamed("gl_account", "wb_gl_account")
     joined = lines.join(lookup, lines["rule_name"].eqNullSafe(lookup["wb_rule"]), "left")
     return joined.drop("wb_rule")
 

@@ -1,4 +1,4 @@
-"""Per-key tables are broadcast only under their row bound, with the same rows either way."""
+"""Lookups are broadcast only under their row bound; per-key joins keep every row."""
 
 from careledger.operators.joins import attach, bounded_broadcast
 
@@ -13,11 +13,12 @@ def test_broadcast_hint_only_under_the_bound(spark):
     assert "broadcast" not in _plan(bounded_broadcast(small, max_rows=4)).lower()
 
 
-def test_attach_gives_same_rows_broadcast_or_shuffled(spark):
+def test_attach_keeps_every_row_of_a_hot_key(spark):
     # A hot key (0) holding most rows of the large side, as one client account does.
     big = spark.range(2000).selectExpr("id as visit_id", "if(id % 10 < 7, 0, id % 13) as k")
-    per_key = spark.range(13).selectExpr("id as k", "id * 1.5 as v")
-    broadcast_rows = sorted(attach(big, per_key, "k").collect())
-    shuffled_rows = sorted(attach(big, per_key, "k", max_rows=0).collect())
-    assert broadcast_rows == shuffled_rows
-    assert len(broadcast_rows) == 2000
+    per_key = spark.range(1, 13).selectExpr("id as k", "id * 1.5 as v")
+    rows = attach(big, per_key, "k").collect()
+    assert len(rows) == 2000
+    hot = sum(1 for i in range(2000) if i % 10 < 7 or i % 13 == 0)
+    assert sum(1 for r in rows if r.k == 0 and r.v is None) == hot
+    assert all(r.v == r.k * 1.5 for r in rows if r.k != 0)

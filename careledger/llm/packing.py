@@ -11,7 +11,9 @@ input; every group leaves only its last windows partly filled.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -19,20 +21,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careledger.llm.tables import stored, whole_text
+from careledger.llm.tables import RecentWords, stored, whole_text
 
 WINDOW = 4096
-GROUP = 50_000
+GROUP = 5_000
 END_ID = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 # str.split() takes these for white space, the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+# Letters whose lower case depends on their place or has two characters.
+_SPECIAL_CASE = "\u03a3\u0130"
+# The signs that stand for bytes above the ASCII letters in byte-level vocabularies:
+# printable Latin-1 characters stand for themselves, the others follow from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
+
 class WordTokens:
     """Token ids of whole texts from a tokenizer that never joins text across white space.
 
-    Each different word is encoded once and kept; the ids of a text are those of its words.
+    Each different word is encoded once and kept while in use; the ids of a text
+    are those of its words. The tokenizer must ignore case and split letters from
+    punctuation, so most words are found under their lower-case letters.
     """
 
     def __init__(self, path: str):
@@ -40,28 +52,31 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self._model = self._tokenizer.model
+        self._known = RecentWords(self._word, CACHED_WORDS)
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if not word.isalpha():
+            # Letters and one mark after them are separate tokens.
+            return self._known[word[:-1]] + self._known[word[-1]] if word[:-1].isalpha() else self._encode(word)
+        low = word.lower()
+        if low != word and not any(c in word for c in _SPECIAL_CASE):
+            return self._known[low]
+        if not word.isascii():
+            if any(c in word for c in _SPECIAL_CASE) or not is_normalized("NFC", word):
+                return self._encode(word)
+            word = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if any(c in text for c in _SEPARATORS):
-            return self._encode([text])[0]
-        words = text.split()
+            return self._encode(text)
         known = self._known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        fresh = dict(zip(new, self._encode(new)))
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= 64)
-        return b"".join([known[w] if w in known else fresh[w] for w in words])
+        return b"".join([known[w] for w in text.split()])
 
 
 _TOKENS: dict[str, WordTokens] = {}

@@ -33,6 +33,8 @@ from careledger.llm.tables import LOWER, UPPER, stored
 
 BITS = 64
 HASH_SEED = 42
+# Keys with up to so many fingerprints are compared pair by pair, larger ones by spreading from each one found.
+SMALL_GROUP = 64
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
 
@@ -55,8 +57,10 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     n = len(hashes) // 8
     table = np.frombuffer(hashes, np.uint8).reshape(n, 8)
     ones = np.zeros(BITS, np.int64)
-    for at in range(0, n, 1 << 16):  # bounds the memory of a very long text
-        ones += np.unpackbits(table[at:at + (1 << 16)], axis=1).sum(axis=0, dtype=np.int64)
+    for at in range(0, n, 255 << 8):  # bounds the memory of a very long text
+        bits = np.unpackbits(table[at:at + (255 << 8)], axis=1).view(np.uint64)
+        # Up to 255 shingles add up within the bytes of eight 64-bit numbers.
+        ones += np.add.reduceat(bits, np.arange(0, len(bits), 255), axis=0).view(np.uint8).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
 
 
@@ -207,16 +211,16 @@ def _links(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFr
         if not len(starts):
             continue
         sizes = np.diff(np.r_[starts, len(fps)])
-        u, v = [], []
+        u, v = [fps[:0]], [fps[:0]]
         # Small groups: compare each row with the one k places on, all groups at once.
-        small = np.repeat(sizes <= 16, sizes)
+        small = np.repeat(sizes <= SMALL_GROUP, sizes)
         group = np.repeat(np.arange(len(sizes)), sizes)
-        for k in range(1, 16):
+        for k in range(1, min(SMALL_GROUP, sizes.max())):
             near = (small[:-k] & (group[k:] == group[:-k])
-                    & (np.bitwise_count(fps[k:] ^ fps[:-k]) <= max_bits)) if len(fps) > k else np.zeros(0, bool)
-            u.append(fps[:-k][near] if len(near) else fps[:0])
-            v.append(fps[k:][near] if len(near) else fps[:0])
-        for at in np.flatnonzero(sizes > 16):
+                    & (np.bitwise_count(fps[k:] ^ fps[:-k]) <= max_bits))
+            u.append(fps[:-k][near])
+            v.append(fps[k:][near])
+        for at in np.flatnonzero(sizes > SMALL_GROUP):
             own = fps[starts[at]:starts[at] + sizes[at]]
             pairs = np.array(spanning_links(own, max_bits), np.int64).reshape(-1, 2)
             u.append(own[pairs[:, 0]])

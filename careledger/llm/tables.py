@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,25 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 
 
+class RecentWords(dict):
+    """Values per word, computed when first asked for; holds the last ``size`` to twice as many words used."""
+
+    def __init__(self, compute: Callable[[str], bytes], size: int):
+        super().__init__()
+        self._compute, self._size, self._before = compute, size, {}
+
+    def __missing__(self, word: str) -> bytes:
+        value = self._before.get(word)
+        if value is None:
+            value = self._compute(word)
+        if len(self) >= self._size:
+            self._before = dict(self)
+            self.clear()
+        if len(word) <= 64:
+            self[word] = value
+        return value
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a landing folder, by any path Spark can read."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

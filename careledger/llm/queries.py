@@ -7,8 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import line_dedup, packing, quality_rules, secret_ledger, simhash
+from careledger.llm import (byte_bpe, interpolated_lm, line_dedup, order_minhash, packing, pii_crf,
+                            quality_rules, secret_ledger, simhash, url_filter)
 from careledger.llm.tables import read, stored
+from careledger.llm.url_filter import UrlRule
+
+URL_RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "example.org", "/en/1"),
+             UrlRule("allow", "com", "/fr/"), UrlRule("block", "com", "/de/"))
+
+
+def joined_spans(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, separated by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
 def word_tokenizer() -> str:
@@ -29,12 +39,10 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
-    def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
-                        count("hex").alias("n_hex"), F.sha2(joined(base), 256).alias("base_sha256"),
-                        joined(F.col("spans")).alias("spans"))
+                        count("hex").alias("n_hex"), F.sha2(joined_spans(base), 256).alias("base_sha256"),
+                        joined_spans(F.col("spans")).alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,3 +62,39 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     return quality_rules.judge_documents(read(spark, base_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the rule that says so."""
+    return url_filter.judge_urls(read(spark, base_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order MinHash fingerprint of every document, its edited copy and how alike they are."""
+    found = order_minhash.compare_with_edits(read(spark, base_dir, "documents"))
+    return found.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        F.lower(F.hex("mark")).alias("fingerprint"), F.lower(F.hex("edited_mark")).alias("edited_fingerprint"),
+                        "near_edited", "near_next")
+
+
+def byte_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text that they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = byte_bpe.encode_documents(read(spark, base_dir, "documents"), ranks, decoded=True)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(
+        F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under single-word frequencies and the interpolated model."""
+    return interpolated_lm.score_documents(read(spark, base_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts of exact finds per kind and all spans."""
+    found = pii_crf.personal_data(read(spark, base_dir, "documents"))
+    exact = F.filter("spans", lambda s: s["base"])
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}")
+              for kind in pii_crf.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined_spans(exact), 256).alias("base_sha256"),
+                        joined_spans(F.col("spans")).alias("spans"))

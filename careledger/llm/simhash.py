@@ -33,8 +33,8 @@ from careledger.llm.tables import LOWER, UPPER, stored
 
 BITS = 64
 HASH_SEED = 42
-# Keys with up to so many fingerprints are compared pair by pair, larger ones by spreading from each one found.
-SMALL_GROUP = 64
+# Keys with up to so many fingerprints are compared together, larger ones one key at a time.
+SMALL_GROUP = 16
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
 
@@ -183,6 +183,8 @@ def key_masks(plan: list[tuple[list[int], int]]) -> list[int]:
 def spanning_links(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links (positions) that join all values connected by steps of at most ``max_bits`` bits."""
     links, left = [], np.arange(len(values))
+    if len(values) <= 4096:  # most have no partner, which one comparison of all shows
+        left = np.flatnonzero((np.bitwise_count(values[:, None] ^ values) <= max_bits).sum(axis=1) > 1)
     while len(left):
         front, left = [left[0]], left[1:]
         while front and len(left):

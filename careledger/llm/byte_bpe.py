@@ -26,7 +26,8 @@ from careledger.llm.tables import RecentWords, whole_text
 # Splits a text into the pieces that are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_BORDERS = 300_000
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
+CACHED_PIECES = 150_000
 LOOKAHEAD = 1024
 _ROOT = 0
 _NEVER = 1 << 62
@@ -190,12 +191,20 @@ class ByteBpe:
         self._machine = MergeTransducer(ranks)
         self._bytes = {r: t for t, r in ranks.items()}.__getitem__
         self._split = regex.compile(pieces).findall
-        self._pieces = RecentWords(self._piece, CACHED_WORDS)
-        self._words = RecentWords(lambda word: self._encode(" " + word), CACHED_WORDS)
+        self._pieces = RecentWords(self._piece, CACHED_PIECES)
+        self._words = RecentWords(self._word, CACHED_WORDS)
 
     def _piece(self, piece: str) -> bytes:
         return array("i", self._machine.encode(piece.encode("utf-8", "replace"))).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """The ids of a space and a word; letters, and one common mark after them, need no splitting."""
+        if word.isalpha():
+            return self._piece(" " + word)
+        if word[-1:] in (".", ",", "!", "?", ";", ":") and word[:-1].isalpha():
+            return self._words[word[:-1]] + self._pieces[word[-1]]
+        return self._encode(" " + word)
+
     def _encode(self, text: str) -> bytes:
         known = self._pieces
         return b"".join([known[p] for p in self._split(text)])

@@ -26,7 +26,7 @@ from careledger.llm.tables import RecentWords, stored, whole_text
 WINDOW = 4096
 GROUP = 5_000
 END_ID = 2
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 # str.split() takes these for white space, the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 

@@ -1,6 +1,5 @@
 SELECT claim_line_id, CAST(pos AS INTEGER) AS position, visit_id,
   CAST(CASE WHEN cents IS NULL THEN NULL
-            WHEN visit_id IS NULL THEN cents
             WHEN pos < ((cents % n) + n) % n THEN (cents - ((cents % n) + n) % n) // n + 1
             ELSE (cents - ((cents % n) + n) % n) // n END AS DECIMAL(20,0)) / 100 AS amount_raw,
   source_file

@@ -245,13 +245,8 @@ def visit_cost_allocation(visits: DataFrame, feed: DataFrame, lines_gl: DataFram
                           settings: config.Settings = config.DEFAULT) -> DataFrame:
     """Allocated wage cost per visit with status columns.
 
-    ``method``: ``"gl_class"`` (by account, rate rank and class), ``"helper"``
-    (helper hours) or ``"auto"`` (account method whenever any allocatable line
-    exists, at the cost of one small emptiness check).
+    ``method``: ``"gl_class"`` (by account, rate rank and class) or ``"helper"`` (helper hours).
     """
-    if method == "auto":
-        usable = allocatable_lines(lines_gl, settings.currency_rates)
-        method = "helper" if usable.isEmpty() else "gl_class"
     if method == "helper":
         return helper_hours_allocation(visits, feed, settings=settings)
     marked = with_feed_membership(visits, feed)

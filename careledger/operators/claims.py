@@ -34,8 +34,7 @@ def expand_claims(lines: DataFrame, allow_truncated: bool = False,
     })
     exploded = prepared.select("*", F.posexplode("_ids").alias("position", "visit_id"))
     n = F.size("_ids")
-    share = F.when(F.col("visit_id").isNull(), F.col("_cents")).otherwise(
-        split_cents(F.col("_cents"), n, F.col("position")))
+    share = split_cents(F.col("_cents"), n, F.col("position"))
     amount = (share.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
     out = exploded.withColumns({
         "position": F.col("position").cast("int"),

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from careledger.functions.numbers import parse_currency
 from careledger.functions.text import clean_id, clean_text, lower_trim
 from careledger.sources.storage import read_latest_version
-from careledger.sources.tables import canonical_columns, require_columns
+from careledger.sources.tables import require_columns
 
 VISIT_REQUIRED = ("visit_id", "visit_shift_id", "visit_projected_price")
 
-# Other spellings of visit columns in older exports.
-VISIT_ALIASES = {"visit_id": ("visit_id",), "visit_shift_id": ("shift_id",),
-                 "visit_projected_price": ("visit_projected_price",)}
+# Names that older exports give to visit columns.
+VISIT_HEADERS = {"shift_id": "visit_shift_id"}
 
 VISITS_INGEST_COLUMNS = (
     "visit_id", "shift_id", "helper_id", "membership_uuid", "membership_community_name",
@@ -34,7 +33,9 @@ def clean_visits(raw: DataFrame) -> DataFrame:
     lower-cased, a missing price becomes 0 and hours stay nullable. Columns the
     rules do not touch pass through unchanged.
     """
-    raw = canonical_columns(raw, VISIT_ALIASES)
+    if "visit_shift_id" not in map(str.lower, raw.columns):
+        raw = raw.withColumnsRenamed(VISIT_HEADERS)
+    raw = raw.withColumnsRenamed({name: name for name in VISIT_REQUIRED})  # headers may differ in case
     require_columns(raw, VISIT_REQUIRED, "visits")
     # Repeated export rows are identical copies, so any one row per visit_id will do.
     distinct = raw.dropDuplicates(["visit_id"])
@@ -92,11 +93,12 @@ COST_LINE_COLUMNS = (
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
-    """The latest version of every cost line; identical repeated rows count once."""
-    cols = [c for c in raw.columns if c != "shift_cost_line_id"]
-    latest = raw.groupBy("shift_cost_line_id").agg(
-        F.max_by(F.struct(*cols), "shift_updated_at").alias("_v"))
-    return latest.select("shift_cost_line_id", "_v.*")
+    """The latest version of every cost line; identical repeated rows count once.
+
+    Each column is an aggregate of its own, so a report scans only those it uses.
+    """
+    return raw.groupBy("shift_cost_line_id").agg(*(
+        F.max_by(c, "shift_updated_at").alias(c) for c in raw.columns if c != "shift_cost_line_id"))
 
 
 def derive_cost_fields(lines: DataFrame) -> DataFrame:

@@ -2,43 +2,14 @@
 
 Member, helper and profile tables hold one row per key, but the visit side of
 such a join is skewed: one client account (a group residence) holds a large
-share of all visits. Two checks of size keep that account from landing in one
-task, neither of which costs an extra pass over the data:
-
-* fixed-size lookups (the mapping tables) are counted, which is cheap for them,
-  and broadcast when under ``BROADCAST_ROW_LIMIT`` rows (``bounded_broadcast``);
-* per-key tables derived from the large tables are joined plainly and left to
-  adaptive execution, which measures the per-key side after its shuffle: under
-  ``spark.sql.adaptive.autoBroadcastJoinThreshold`` the join becomes a
-  broadcast join read locally, above it the partition of a skewed key is split
-  (``spark.sql.adaptive.skewJoin.enabled``). Counting such a table up front
-  would compute it twice.
+share of all visits. Joins carry no hints. Spark measures the per-key side: a
+small one is broadcast, a large one is shuffled and the partition of a skewed
+key is split (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookups up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-# Outcome of the row check per DataFrame, so a lookup joined several times is counted once.
-_CHECKED: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Meant for small inputs that are cheap to count (mappings, a batch's keys).
-    """
-    checked = _CHECKED.setdefault(df, {})
-    if max_rows not in checked:
-        checked[max_rows] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if checked[max_rows] else df
 
 
 def attach(big: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

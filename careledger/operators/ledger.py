@@ -315,5 +315,11 @@ def conserving_allocation(stages: WorkbookStages) -> DataFrame:
         F.lit(None).cast("double").alias("total_cost"), F.col("amount").alias("_alloc"))
     parts = (with_hours.unionByName(kept).unionByName(on_side).unionByName(fallback)
              .unionByName(unsplit))
-    return parts.groupBy("shift_id", "gl_account", "class_name", "class_group").agg(
-        round_half_even(F.sum("_alloc"), 2).alias("allocated_cost"))
+    summed = parts.groupBy("shift_id", "gl_account", "class_name", "class_group").agg(F.sum("_alloc").alias("_alloc"))
+    # Rounding the running total instead of each part hands out every cent once.
+    so_far = Window.partitionBy("shift_id", "gl_account").orderBy("class_name", "class_group").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = summed.withColumn("_total", F.sum("_alloc").over(so_far))
+    before = F.coalesce("_total", F.lit(0.0)) - F.coalesce("_alloc", F.lit(0.0))
+    return running.select("shift_id", "gl_account", "class_name", "class_group", round_half_even(
+        round_half_even(F.col("_total"), 2) - round_half_even(F.round(before, 8), 2), 2).alias("allocated_cost"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from careledger.functions.rules import gl_code, rate_key
 from careledger.functions.text import strip_ws
-from careledger.operators.joins import bounded_broadcast
 from careledger.sources.tables import ORD, require_columns, with_ordinal
 
 def _first_per_key(df: DataFrame, key: str, values: list[str]) -> DataFrame:
@@ -41,7 +40,7 @@ def rule_map_load(raw: DataFrame) -> DataFrame:
 
 def attach_class(visits: DataFrame, class_map: DataFrame) -> DataFrame:
     """Add ``rate_key``, ``class_name`` and ``mapped`` to visits by their visit rate."""
-    lookup = bounded_broadcast(class_map).withColumn("_mapped", F.lit(True))
+    lookup = class_map.withColumn("_mapped", F.lit(True))
     keyed = visits.withColumn("rate_key", rate_key("visit_rate"))
     joined = keyed.join(lookup, "rate_key", "left")
     return joined.withColumn("mapped", F.coalesce(F.col("_mapped"), F.lit(False))).drop("_mapped")
@@ -68,7 +67,7 @@ def workbook_class_map(raw: DataFrame) -> DataFrame:
 def attach_workbook_class(visits: DataFrame, wb_map: DataFrame) -> DataFrame:
     """Add the workbook ``class_name`` to visits by trimmed visit-rate text."""
     keyed = visits.withColumn("wb_key", F.coalesce(strip_ws("visit_rate"), F.lit("")))
-    return keyed.join(bounded_broadcast(wb_map), "wb_key", "left").drop("wb_key")
+    return keyed.join(wb_map, "wb_key", "left").drop("wb_key")
 
 
 def workbook_rule_map(raw: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def workbook_rule_map(raw: DataFrame) -> DataFrame:
 
 def attach_workbook_gl(lines: DataFrame, wb_rules: DataFrame) -> DataFrame:
     """Add the workbook ``gl_account`` to cost lines by exact rule name."""
-    lookup = bounded_broadcast(wb_rules).withColumnRenamed("gl_account", "wb_gl_account")
+    lookup = wb_rules.withColumnRenamed("gl_account", "wb_gl_account")
     joined = lines.join(lookup, lines["rule_name"].eqNullSafe(lookup["wb_rule"]), "left")
     return joined.drop("wb_rule")
 
@@ -88,7 +87,7 @@ def attach_workbook_gl(lines: DataFrame, wb_rules: DataFrame) -> DataFrame:
 def attach_gl(lines: DataFrame, rule_map: DataFrame) -> DataFrame:
     """Add ``gl_account`` and ``gl_code`` to cost lines by trimmed rule name."""
     keyed = lines.withColumn("rule_key", strip_ws("rule_name"))
-    return keyed.join(bounded_broadcast(rule_map), "rule_key", "left")
+    return keyed.join(rule_map, "rule_key", "left")
 
 
 def cost_line_accounts(lines: DataFrame, rule_map: DataFrame) -> DataFrame:

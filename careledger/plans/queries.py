@@ -129,7 +129,7 @@ def billable_shift_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cost_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payroll cost between lines and feed, with what was dropped."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     return feed.cost_reconciliation(run.priced, run.cost_lines_gl, run.feed)
 
 
@@ -151,14 +151,14 @@ def helper_monthly_profit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def community_monthly_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue, cost and profit per community and month."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     return feed.community_monthly_margin(run.priced, run.feed)
 
 
 # Visit cost allocation -----------------------------------------------------
 def allocation_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether cost allocation applies to each visit, and if not why."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     marked = allocation.with_feed_membership(run.priced, run.feed)
     status = allocation.allocation_status(marked, allocation.helper_hours_table(marked, "feed"))
     return status.select("visit_id", "helper_id", "shift_id", "in_feed", "helper_hours",
@@ -167,7 +167,7 @@ def allocation_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def helper_hours_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each helper's feed cost spread over the helper's visits by hours, with on-cost."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     out = allocation.helper_hours_allocation(run.priced, run.feed, "feed", run.settings)
     return out.select("visit_id", "helper_id", "helper_cost", "helper_hours",
                       "visit_cost_allocated", "allocation_method")
@@ -175,20 +175,20 @@ def helper_hours_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def helper_all_hours_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Helper-hours allocation over all the helper's hours, in or out of the feed."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     out = allocation.helper_hours_allocation(run.priced, run.feed, "all", run.settings)
     return out.select("visit_id", "helper_id", "helper_cost", "helper_hours", "visit_cost_allocated")
 
 
 def helper_cost_from_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cost per helper when every visiting helper is charged the whole shift."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     return allocation.helper_cost_from_visits(run.priced, run.feed)
 
 
 def visit_cost_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per visit: wage cost split by account, rate rank and class, scaled to feed cost, with on-cost."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     out = allocation.visit_cost_allocation(run.priced, run.feed, run.cost_lines_gl, "gl_class",
                                            run.settings)
     return out.select("visit_id", "shift_id", "helper_id", "class_name", "actual_hours",
@@ -198,20 +198,20 @@ def visit_cost_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def allocation_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cost before on-cost per shift, account, class, location and class group."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     return allocation.allocation_detail(run.priced, run.cost_lines_gl, run.feed, run.settings)
 
 
 def class_account_monthly_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly wage cost per class and ledger account from the allocation detail."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     detail = allocation.allocation_detail(run.priced, run.cost_lines_gl, run.feed, run.settings)
     return allocation.class_account_monthly_cost(detail, run.priced)
 
 
 def enriched_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Priced visits with shift totals, allocated cost, status and member revenue share."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     return allocation.enriched_visits(run.priced, run.feed, run.cost_lines_gl, run.member_revenue,
                                       "gl_class", run.settings)
 
@@ -235,7 +235,7 @@ def purchases_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visit_member_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each member's invoiced revenue shared over the member's visits by hours."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     return transactions.visit_member_revenue(run.priced, run.member_revenue)
 
 
@@ -247,12 +247,12 @@ def sah_shift_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sah_cost_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allocated wage cost per package visit."""
-    return LedgerRun(spark, base_dir, keep="auto").sah_cost_export
+    return LedgerRun(spark, base_dir, keep="files").sah_cost_export
 
 
 def sah_enriched_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Package visits of one community with allocated cost and member revenue."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     return sah.sah_enriched_visits(run.package_visits, run.sah_feed, run.member_revenue,
                                    settings=run.settings)
 
@@ -265,7 +265,7 @@ def sah_visits_without_invoices(spark: SparkSession, base_dir: str) -> DataFrame
 
 def member_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Package margin per client account."""
-    run = LedgerRun(spark, base_dir, keep="auto")
+    run = LedgerRun(spark, base_dir, keep="files")
     return sah.member_margin(run.member_revenue, run.sah_cost_export)
 
 
@@ -315,32 +315,32 @@ def hours_only_gl_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def single_group_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wages of single-group shifts split by hour share."""
-    return LedgerRun(spark, base_dir, keep="auto").workbook.single_group
+    return LedgerRun(spark, base_dir, keep="files").workbook.single_group
 
 
 def top_rate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wage lines of multi-group shifts tagged by rate rank."""
-    return LedgerRun(spark, base_dir, keep="auto").workbook.ranked
+    return LedgerRun(spark, base_dir, keep="files").workbook.ranked
 
 
 def mixed_group_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-rate lines to aged care, other lines to other classes, renormalised."""
-    return LedgerRun(spark, base_dir, keep="auto").workbook.mixed
+    return LedgerRun(spark, base_dir, keep="files").workbook.mixed
 
 
 def no_priority_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of multi-group shifts without aged care split over all classes."""
-    return LedgerRun(spark, base_dir, keep="auto").workbook.no_priority
+    return LedgerRun(spark, base_dir, keep="files").workbook.no_priority
 
 
 def workbook_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven wage accounts allocated to classes as the finance workbook does."""
-    return LedgerRun(spark, base_dir, keep="auto").workbook.allocation()
+    return LedgerRun(spark, base_dir, keep="files").workbook.allocation()
 
 
 def workbook_allocation_conserving(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger-to-class allocation that keeps every dollar."""
-    return ledger.conserving_allocation(LedgerRun(spark, base_dir, keep="auto").workbook)
+    return ledger.conserving_allocation(LedgerRun(spark, base_dir, keep="files").workbook)
 
 
 def stage_tables_sink(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -388,7 +388,7 @@ def mapping_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cost_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of workbook line cost with exact quartiles."""
-    return reports.cost_profile(LedgerRun(spark, base_dir, keep="auto").workbook.lines)
+    return reports.cost_profile(LedgerRun(spark, base_dir, keep="files").workbook.lines)
 
 
 def cost_profile_approx(spark: SparkSession, base_dir: str) -> DataFrame:

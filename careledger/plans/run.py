@@ -13,13 +13,7 @@ such a report compute each shared table once:
 * ``"files"``: the table is written as Parquet under a fresh folder of
   ``spark.checkpoint.dir`` and read back. Every branch scans only its columns
   of the written table and the lineage is cut there, so a lost executor
-  repeats at most the write in progress.
-* ``"memory"``: the table is persisted (memory, spilling to disk); a lost
-  block is recomputed from its lineage.
-* ``"auto"``: ``"files"`` when the visit and cost-line exports together reach
-  ``KEEP_MIN_BYTES`` on disk, else ``"memory"``: small inputs are cheaper to
-  hold than to write and read back, large ones must not depend on executor
-  memory or on a long lineage.
+  repeats at most the write in progress. Each run reads its inputs anew.
 * ``"none"``: every branch computes the table again.
 """
 
@@ -27,19 +21,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger import config
 from careledger.operators import claims, feed, ingest, ledger, mappings, pricing, sah, transactions
 from careledger.session import work_dir
-from careledger.sources.storage import path_size
-from careledger.sources.tables import Tables, table_path
+from careledger.sources.tables import Tables
 
-# Inputs from this size on (visits and cost lines, bytes on disk) keep shared tables as files.
-KEEP_MIN_BYTES = 256 * 1024 * 1024
-
-KEEP_MODES = ("none", "memory", "files", "auto")
+KEEP_MODES = ("none", "files")
 
 
 class LedgerRun:
@@ -55,41 +44,21 @@ class LedgerRun:
         self.spark = spark
         self.base_dir = base_dir
         self.settings = settings
-        self._keep_choice = keep
-        self._held: list[DataFrame] = []
+        self.keep = keep
         self.tables = Tables(spark, base_dir)
 
-    @cached_property
-    def keep(self) -> str:
-        """How shared tables are held: ``"none"``, ``"memory"`` or ``"files"``."""
-        if self._keep_choice != "auto":
-            return self._keep_choice
-        size = sum(path_size(self.spark, table_path(self.base_dir, t))
-                   for t in ("visits", "shift_costs"))
-        return "files" if size >= KEEP_MIN_BYTES else "memory"
-
     @cached_property
     def kept_dir(self) -> str:
         """Fresh folder of this run under ``spark.checkpoint.dir``."""
         return work_dir(self.spark, "ledger_run")
 
     def _kept(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` held as ``keep`` says: itself, persisted, or written and read back."""
-        if self.keep == "memory":
-            held = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._held.append(held)
-            return held
-        if self.keep == "files":
-            path = f"{self.kept_dir}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
-        return df
-
-    def release(self) -> None:
-        """Drop the persisted tables of this run once its reports have been written."""
-        for held in self._held:
-            held.unpersist()
-        self._held.clear()
+        """``df`` itself, or written once and read back, as ``keep`` says."""
+        if self.keep == "none":
+            return df
+        path = f"{self.kept_dir}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # Landing ---------------------------------------------------------------
     @cached_property

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from careledger import config
 from careledger.functions.text import clean_id
 from careledger.operators import claims, feed, ingest, mappings, pricing
-from careledger.operators.joins import bounded_broadcast
 from careledger.sources.storage import committed_versions, path_exists, read_latest_version
 from careledger.sources.tables import Tables
 from careledger.streaming.jobs import stream_source
@@ -117,7 +116,7 @@ class IncrementalFeed:
         else:
             # Only rows of touched shifts are read past the scan: the history is
             # filtered before it is de-duplicated, never shuffled whole.
-            lookup = bounded_broadcast(touched)
+            lookup = touched
             visits = ingest.clean_visits(visits_all.join(
                 lookup, clean_id("visit_shift_id") == lookup["shift_id"], "left_semi"))
             priced = pricing.price_visits(visits, self.class_map, self.claims_per_visit)
@@ -176,7 +175,9 @@ class IncrementalFeed:
         query = (tagged.writeStream.foreachBatch(self.foreach_batch)
                  .option("checkpointLocation", checkpoint_dir)
                  .trigger(availableNow=True).start())
-        query.awaitTermination(timeout_s)
+        if query.awaitTermination(timeout_s) is False:
+            query.stop()
+            raise TimeoutError(f"the feed did not catch up in {timeout_s} seconds")
 
 
 def incremental_feed_table(store: IncrementalFeed) -> DataFrame:

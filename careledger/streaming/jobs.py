@@ -51,8 +51,9 @@ def run_to_sink(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
              .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="5 seconds")
     started = query.start()
-    if available_now:
-        started.awaitTermination(timeout_s)
+    if available_now and started.awaitTermination(timeout_s) is False:
+        started.stop()
+        raise TimeoutError(f"the stream did not finish in {timeout_s} seconds; its sink is incomplete")
     return started
 
 

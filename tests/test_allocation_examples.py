@@ -136,3 +136,11 @@ def test_rates_written_as_currency_rank_lines(spark, currency_rates, expected):
     out = allocation.gl_class_allocation(visits, lines, feed, settings)
     got = {r.visit_id: r.visit_cost_allocated for r in out.collect()}
     assert (round(got[1] / 1.2075, 2), round(got[2] / 1.2075, 2)) == pytest.approx(expected, abs=0.011)
+
+
+def test_claim_with_an_unreadably_long_visit_id_is_split_once(spark):
+    from careledger.operators.claims import expand_claims
+
+    lines = spark.createDataFrame([(1, "Visit IDs: [12345678, 12345678901234567890123]", "$10.00", "a.csv")],
+                                  "claim_line_id long, description string, charge_amount string, source_file string")
+    assert [float(r.amount) for r in expand_claims(lines).orderBy("position").collect()] == [5.0, 5.0]

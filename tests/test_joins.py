@@ -1,16 +1,6 @@
-"""Lookups are broadcast only under their row bound; per-key joins keep every row."""
+"""Per-key joins keep every row."""
 
-from careledger.operators.joins import attach, bounded_broadcast
-
-
-def _plan(df):
-    return df._jdf.queryExecution().analyzed().toString()
-
-
-def test_broadcast_hint_only_under_the_bound(spark):
-    small = spark.range(5).withColumnRenamed("id", "k")
-    assert "broadcast" in _plan(bounded_broadcast(small, max_rows=5)).lower()
-    assert "broadcast" not in _plan(bounded_broadcast(small, max_rows=4)).lower()
+from careledger.operators.joins import attach
 
 
 def test_attach_keeps_every_row_of_a_hot_key(spark):

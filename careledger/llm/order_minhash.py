@@ -97,7 +97,8 @@ def neighbours(docs: DataFrame, parts: int | None = None) -> DataFrame:
     at the end of the part before it, so every row but the last is followed by its next one.
     """
     spark = docs.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 4 * tasks  # several small parts a task even out
     key = F.coalesce("doc_id", F.lit(-2 ** 63))
     cuts = docs.select(F.percentile_approx(key, [i / parts for i in range(1, parts)], 10_000)).first()[0] or []
     cuts = sorted(set(cuts), reverse=True)
@@ -113,7 +114,7 @@ def neighbours(docs: DataFrame, parts: int | None = None) -> DataFrame:
                                      F.when(target.isNotNull(), F.struct(target.alias("part"), F.lit(True).alias("extra")))))
     out = dealt.withColumn("_copy", F.explode(copies)).withColumns(
         {"_part": F.col("_copy.part"), "_extra": F.col("_copy.extra")}).drop("_copy")
-    return out.repartition(parts, "_part").sortWithinPartitions(
+    return out.repartition(tasks, "_part").sortWithinPartitions(
         "_part", "_extra", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
 
 

@@ -94,7 +94,9 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts of exact finds per kind and all spans."""
     found = pii_crf.personal_data(read(spark, base_dir, "documents"))
     exact = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}")
-              for kind in pii_crf.KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = map(count, pii_crf.KINDS)
     return found.select("doc_id", *counts, F.sha2(joined_spans(exact), 256).alias("base_sha256"),
                         joined_spans(F.col("spans")).alias("spans"))

@@ -5,7 +5,7 @@ Visit and cost-line files are streamed together; every micro-batch
 1. appends its raw rows to the landed history (repeats are harmless: visits
    are de-duplicated by ID and line versions by (line, update time));
 2. finds the shifts it touches: shifts of its visits, shifts of its cost
-   lines, and the shift a corrected line belonged to before;
+   lines, and every shift that any version of those lines names;
 3. recomputes the feed for those shifts only, from the whole history of those
    shifts, with claim pricing from the claim tables;
 4. writes a new feed version: untouched rows as they were plus the
@@ -14,11 +14,14 @@ Visit and cost-line files are streamed together; every micro-batch
 A feed version is written once per batch ID and is committed when its write
 completes, so a restart replays at most the unfinished batch and skips a
 batch whose version already exists. The claim figures per visit are computed
-once per run and stored, not recomputed per batch.
+once per run, not per batch; shifts whose claims changed since the last run
+are recomputed before its first batch.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ from careledger.streaming.jobs import stream_source
 
 INCREMENTAL_FEED_COLUMNS = ("shift_id", "helper_id", "revenue", "total_cost", "profit", "margin",
                             "visit_count")
+# Feed versions between those of two batches are left to claim changes.
+BATCH_STEP = 1_000_000
 
 
 class IncrementalFeed:
@@ -44,17 +49,41 @@ class IncrementalFeed:
         self.spark = spark
         self.root = store_root.rstrip("/")
         self.settings = settings
+        self.reference_dir = reference_dir
         ref = Tables(spark, reference_dir)
         self.class_map = mappings.class_map_load(ref["rate_classes"])
         self.rule_map = mappings.rule_map_load(ref["rule_accounts"])
-        claims_path = f"{self.root}/claims_per_visit"
-        if not path_exists(spark, f"{claims_path}/_SUCCESS"):
-            expanded = claims.expand_claims(ref["dva_claim_lines"], settings.allow_truncated_claims)
-            per_visit = pricing.claims_per_visit(expanded, ref["vhc_claims"], ref["chsp_sessions"], settings)
-            per_visit.write.mode("overwrite").parquet(claims_path)
-        self.claims_per_visit = spark.read.parquet(claims_path)
+        self.claims_per_visit: DataFrame | None = None
+
+    def refresh_claims(self) -> None:
+        """Read the claim tables anew and recompute the shifts of visits whose claims changed.
+
+        Claim figures are numbered like the first feed version that may use
+        them, so after a stop the figures behind the latest feed are known.
+        """
+        latest = max(committed_versions(self.spark, self.feed_root), default=0)
+        used = [v for v in committed_versions(self.spark, self.claims_root) if v <= latest]
+        ref = Tables(self.spark, self.reference_dir)
+        expanded = claims.expand_claims(ref["dva_claim_lines"], self.settings.allow_truncated_claims)
+        per_visit = pricing.claims_per_visit(expanded, ref["vhc_claims"], ref["chsp_sessions"], self.settings)
+        path = f"{self.claims_root}/version={latest + 1}"
+        per_visit.write.mode("overwrite").parquet(path)
+        self.claims_per_visit = new = self.spark.read.parquet(path)
+        visits = self._history(self.visits_path)
+        if not used or visits is None:
+            return
+        old = self.spark.read.parquet(f"{self.claims_root}/version={used[-1]}")
+        changed = old.exceptAll(new).unionByName(new.exceptAll(old)).select("visit_id").distinct()
+        shifts = visits.join(changed, "visit_id", "left_semi").select(clean_id("visit_shift_id").alias("shift_id"))
+        touched = self._stored_shifts(shifts, latest + 1)
+        if not touched.isEmpty():
+            self._recompute(touched, latest + 1)
 
     # Store layout ------------------------------------------------------------
+    @property
+    def claims_root(self) -> str:
+        return f"{self.root}/claims_per_visit"
+
     @property
     def visits_path(self) -> str:
         return f"{self.root}/history/visits"
@@ -78,36 +107,43 @@ class IncrementalFeed:
         return latest
 
     def committed(self, batch_id: int) -> bool:
-        return (batch_id + 1) in committed_versions(self.spark, self.feed_root)
+        return (batch_id + 1) * BATCH_STEP in committed_versions(self.spark, self.feed_root)
+
+    def _stored_shifts(self, shifts: DataFrame, version: int) -> DataFrame:
+        """The distinct shift IDs that a feed version recomputes, fixed before the history grows."""
+        path = f"{self.root}/touched/version={version}"
+        shifts.filter(F.col("shift_id").isNotNull()).distinct().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # One batch -----------------------------------------------------------------
     def apply(self, visits_batch: DataFrame | None, costs_batch: DataFrame | None, batch_id: int) -> None:
         """Merge one batch of raw visit and cost-line rows into the stored feed."""
         if self.committed(batch_id):
             return
+        if self.claims_per_visit is None:
+            self.refresh_claims()
         touched_parts = []
         if costs_batch is not None:
             previous = self._history(self.costs_path)
             touched_parts.append(costs_batch.select(clean_id("shift_id").alias("shift_id")))
             if previous is not None:
+                # Every version counts: after a stop the history may hold this batch already.
                 ids = costs_batch.select("shift_cost_line_id").distinct()
-                before = ingest.latest_versions(previous.join(ids, "shift_cost_line_id", "left_semi"))
+                before = previous.join(ids, "shift_cost_line_id", "left_semi")
                 touched_parts.append(before.select(clean_id("shift_id").alias("shift_id")))
         if visits_batch is not None:
             touched_parts.append(visits_batch.select(clean_id("visit_shift_id").alias("shift_id")))
-        touched = touched_parts[0]
-        for part in touched_parts[1:]:
-            touched = touched.unionByName(part)
-        touched = touched.filter(F.col("shift_id").isNotNull()).distinct()
-        touched_path = f"{self.root}/touched/batch={batch_id}"
-        touched.write.mode("overwrite").parquet(touched_path)
-        touched = self.spark.read.parquet(touched_path)
+        version = (batch_id + 1) * BATCH_STEP
+        touched = self._stored_shifts(reduce(DataFrame.unionByName, touched_parts), version)
 
         if visits_batch is not None:
             visits_batch.write.mode("append").parquet(self.visits_path)
         if costs_batch is not None:
             costs_batch.write.mode("append").parquet(self.costs_path)
+        self._recompute(touched, version)
 
+    def _recompute(self, touched: DataFrame, version: int) -> None:
+        """Write a feed version in which the touched shifts follow from the whole history."""
         visits_all = self._history(self.visits_path)
         costs_all = self._history(self.costs_path)
         old = self.current_feed()
@@ -134,7 +170,7 @@ class IncrementalFeed:
             new = old.join(touched, "shift_id", "left_anti").unionByName(recomputed)
         if new is None:
             return
-        new.write.mode("overwrite").parquet(f"{self.feed_root}/version={batch_id + 1}")
+        new.write.mode("overwrite").parquet(f"{self.feed_root}/version={version}")
 
     @staticmethod
     def _touched_lines(costs_all: DataFrame, touched: DataFrame) -> DataFrame:
@@ -165,7 +201,8 @@ class IncrementalFeed:
 
     def run(self, landing_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
             timeout_s: float | None = None) -> None:
-        """Process every visit and cost-line file that has landed and stop."""
+        """Process every claim, visit and cost-line file that has landed and stop."""
+        self.refresh_claims()
         v = stream_source(self.spark, landing_dir, "visits", max_files_per_trigger)
         c = stream_source(self.spark, landing_dir, "shift_costs", max_files_per_trigger)
         self._visit_cols = v.columns

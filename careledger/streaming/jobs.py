@@ -11,8 +11,6 @@ how many files make one micro-batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,24 +19,21 @@ from careledger.functions.rules import pay_rule_flags
 from careledger.operators.claims import CLAIMS_EXPORT_COLUMNS, expand_claims
 from careledger.operators.transactions import INVOICE_ACCOUNT_COLUMNS, invoice_line_accounts
 from careledger.sources.storage import is_dir
+from careledger.sources.tables import table_path
 
 
 def stream_source(spark: SparkSession, base_dir: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landed files of table ``name`` under ``base_dir``.
 
-    The table may be a folder ``name/`` of files, or a single ``name.parquet``
-    file among other tables, which is then picked by a file-name filter.
+    The table is found where batch reports find it. A single file among other
+    tables is picked by a file-name filter.
     """
-    folder = os.path.join(base_dir, name)
-    single = os.path.join(base_dir, f"{name}.parquet")
-    if is_dir(spark, folder):
-        path, reader_opts = folder, {}
-        schema = spark.read.parquet(folder).schema
-    else:
-        path, reader_opts = base_dir, {"pathGlobFilter": f"{name}.parquet"}
-        schema = spark.read.parquet(single).schema
-    reader = spark.readStream.schema(schema).options(**reader_opts)
+    path = table_path(spark, base_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if not is_dir(spark, path):
+        path, single = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", single)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

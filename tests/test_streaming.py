@@ -1,7 +1,9 @@
 """Streams give the batch results, once, across restarts from their checkpoints."""
 
+import datetime
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -90,39 +92,91 @@ def test_incremental_feed_equals_batch_feed_after_every_batch(spark, scratch_dir
         assert rows(incremental_feed_table(store)) == rows(expected)
 
 
+T0 = datetime.datetime(2026, 8, 1, 9, 0)
+
+
+def visit(spark, visit_id, shift, price, scheme="Private"):
+    """A made-up visit."""
+    schema = spark.read.parquet(os.path.join(data_dir("sf0.001"), "visits.parquet")).schema
+    row = {f.name: None for f in schema.fields}
+    row.update(visit_id=visit_id, visit_shift_id=shift, helper_id="55", visit_projected_price=price,
+               actual_visit_hours=1.0, membership_funding_scheme=scheme, visit_rate="45",
+               visit_scheduled_start_time=T0, visit_scheduled_end_time=T0, exported_at=T0)
+    return spark.createDataFrame([row], schema)
+
+
+def cost_line(spark, line_id, shift, units, updated):
+    """A made-up payroll line."""
+    schema = spark.read.parquet(os.path.join(data_dir("sf0.001"), "shift_costs.parquet")).schema
+    row = {f.name: None for f in schema.fields}
+    row.update(shift_cost_line_id=line_id, shift_id=shift, helper_id="55", rate="$40.00", units=units,
+               shift_cost_line_amount=40.0, rule_name="Ordinary Hours", shift_updated_at=updated,
+               shift_created_at=T0)
+    return spark.createDataFrame([row], schema)
+
+
+def test_incremental_feed_replays_a_batch_that_stopped_after_its_rows_were_kept(spark, scratch_dir, monkeypatch):
+    store = IncrementalFeed(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "store"))
+    visits = visit(spark, 900001, "7001", 80.0).unionByName(visit(spark, 900002, "7003", 90.0))
+    store.apply(visits, cost_line(spark, 800001, "7001", 2.0, T0), 0)
+    moved = cost_line(spark, 800001, "7003", 2.0, T0 + datetime.timedelta(days=3))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_recompute", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.apply(None, moved, 1)
+    store.apply(None, moved, 1)
+    assert {r["shift_id"]: r["total_cost"] for r in incremental_feed_table(store).collect()} == {"7001": 0.0, "7003": 80.0}
+
+
+def test_incremental_feed_takes_up_claims_that_arrive_later(spark, scratch_dir):
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "store")
+    for t in STATIC:
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{t}.parquet")).write.parquet(os.path.join(landing, t))
+    store = IncrementalFeed(spark, landing, root)
+    visits = visit(spark, 900001, "7001", 80.0, "CHSP").unionByName(visit(spark, 900002, "7003", 90.0))
+    store.apply(visits, cost_line(spark, 800001, "7001", 2.0, T0), 0)
+    revenue = {r["shift_id"]: r["revenue"] for r in incremental_feed_table(store).collect()}
+    assert revenue == {"7001": 0.0, "7003": 90.0}
+
+    # A made-up session that names the visit, with a contribution and no time.
+    schema = spark.read.parquet(os.path.join(landing, "chsp_sessions")).schema
+    session = {f.name: None for f in schema.fields} | {"session_id": "900001", "client_contribution": 12.5}
+    spark.createDataFrame([session], schema).write.mode("append").parquet(os.path.join(landing, "chsp_sessions"))
+    later = IncrementalFeed(spark, landing, root)
+    later.refresh_claims()
+    revenue = {r["shift_id"]: r["revenue"] for r in incremental_feed_table(later).collect()}
+    assert revenue == {"7001": 12.5, "7003": 90.0}
+    later.apply(visit(spark, 900003, "7001", 70.0), None, 1)
+    revenue = {r["shift_id"]: r["revenue"] for r in incremental_feed_table(later).collect()}
+    assert revenue == {"7001": 82.5, "7003": 90.0}
+
+
+@pytest.mark.parametrize("folder", ["invoice_lines", "invoice_lines.parquet"])
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_streams_and_reports_read_landed_folders(spark, scratch_dir, folder, scheme):
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "invoice_lines.parquet"))
+    lines.repartition(2).write.parquet(os.path.join(scratch_dir, "landing", folder))
+    base = f"{scheme}{scratch_dir}/landing"
+    streamed = queries.transaction_classify_stream(spark, base)
+    assert streamed.count() == lines.count()
+    assert rows(streamed) == rows(queries.invoice_line_accounts(spark, base))
+
+
 def test_incremental_feed_follows_a_line_moved_to_another_shift(spark, scratch_dir):
     """A correction moves a cost line from shift 7001 to 7003; a later batch touches only 7001."""
-    import datetime
-
     from careledger.operators import feed as feed_ops
     from careledger.operators import ingest, mappings, pricing
     from careledger.sources.tables import Tables
 
     base = data_dir("sf0.001")
-    vschema = spark.read.parquet(os.path.join(base, "visits.parquet")).schema
-    cschema = spark.read.parquet(os.path.join(base, "shift_costs.parquet")).schema
-    t0 = datetime.datetime(2026, 8, 1, 9, 0)
-
-    def visit(visit_id, shift, price):
-        row = {f.name: None for f in vschema.fields}
-        row.update(visit_id=visit_id, visit_shift_id=shift, helper_id="55", visit_projected_price=price,
-                   actual_visit_hours=1.0, membership_funding_scheme="Private", visit_rate="45",
-                   visit_scheduled_start_time=t0, visit_scheduled_end_time=t0, exported_at=t0)
-        return spark.createDataFrame([row], vschema)
-
-    def line(line_id, shift, units, updated):
-        row = {f.name: None for f in cschema.fields}
-        row.update(shift_cost_line_id=line_id, shift_id=shift, helper_id="55", rate="$40.00", units=units,
-                   shift_cost_line_amount=40.0, rule_name="Ordinary Hours", shift_updated_at=updated,
-                   shift_created_at=t0)
-        return spark.createDataFrame([row], cschema)
-
-    # Made-up visits and payroll lines for the test.
     batches = [
-        (visit(900001, "7001", 80.0).unionByName(visit(900002, "7003", 90.0)),
-         line(800001, "7001", 2.0, t0)),
-        (None, line(800001, " 7003.0", 2.0, t0 + datetime.timedelta(days=3))),
-        (visit(900003, "7001", 70.0), None),
+        (visit(spark, 900001, "7001", 80.0).unionByName(visit(spark, 900002, "7003", 90.0)),
+         cost_line(spark, 800001, "7001", 2.0, T0)),
+        (None, cost_line(spark, 800001, " 7003.0", 2.0, T0 + datetime.timedelta(days=3))),
+        (visit(spark, 900003, "7001", 70.0), None),
     ]
     store = IncrementalFeed(spark, base, os.path.join(scratch_dir, "store"))
     seen_v, seen_c = [], []

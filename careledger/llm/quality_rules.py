@@ -114,6 +114,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that pass, without their failing lines; the columns of ``docs``."""
     # The row travels as one value, so a column of it may be named like a result.
-    kept = judge_documents(docs.select("text", F.struct("*").alias("_doc")), rules).filter("kept")
+    judged = judge_documents(docs.select("text", F.struct("*").alias("_doc")), rules)
+    # Spark would move a filter below the cleaning and so do that twice; exploding keeps it in place.
+    kept = judged.select("_doc", F.explode(F.when(F.col("kept"), F.array("clean_text"))).alias("clean_text"))
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return kept.select(*(new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))

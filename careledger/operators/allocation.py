@@ -30,6 +30,8 @@ from careledger.operators.joins import attach
 
 HELPER_METHOD = "helper_hours_weighted"
 GL_CLASS_METHOD = "shift_gl_class_weighted"
+# What pricing adds to visits for its own use.
+PRICING_COLUMNS = ("rate_key", "dva_amount", "dva_rows", "vhc_rate", "vhc_copay", "vhc_rows", "chsp_revenue", "chsp_rows")
 
 
 def _hours(col: str = "actual_hours") -> F.Column:
@@ -319,7 +321,10 @@ def class_account_monthly_cost(detail: DataFrame, visits: DataFrame) -> DataFram
 def enriched_visits(priced: DataFrame, feed: DataFrame, lines_gl: DataFrame,
                     member_revenue: DataFrame | None, method: str = "gl_class",
                     settings: config.Settings = config.DEFAULT) -> DataFrame:
-    """Priced visits with shift totals, allocated cost with on-cost, status and member revenue."""
+    """Priced visits with shift totals, allocated cost with on-cost, status and member revenue.
+
+    Figures that only serve pricing, such as claim counts, are left out.
+    """
     from careledger.operators.transactions import spread_member_revenue
 
     allocated = visit_cost_allocation(priced, feed, lines_gl, method, settings)
@@ -335,7 +340,7 @@ def enriched_visits(priced: DataFrame, feed: DataFrame, lines_gl: DataFrame,
     else:
         out = out.withColumns({"sah_revenue": F.lit(None).cast("double"),
                                "sah_visit_revenue": F.lit(None).cast("double")})
-    return out
+    return out.drop(*PRICING_COLUMNS)
 
 
 def sorted_detail(detail: DataFrame) -> DataFrame:

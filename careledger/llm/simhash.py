@@ -25,11 +25,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.llm.components import connected_components
-from careledger.llm.tables import LOWER, UPPER, stored
+from careledger.llm.tables import LOWER, UPPER, stored, whole_text
 
 BITS = 64
 HASH_SEED = 42
@@ -65,14 +65,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit number, one row per document."""
+    """``doc_id``, ``text_hash`` and ``fp``, the fingerprint as a signed 64-bit number, one row per document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(fps.view(np.int64))],
+                                             ["doc_id", "text_hash", "fp"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, fp long"))
+    text = whole_text(docs)
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+            .mapInArrow(run, "doc_id long, text_hash long, fp long"))
 
 
 # How to search -------------------------------------------------------------
@@ -241,6 +243,19 @@ def near_fingerprints(fps: DataFrame, max_bits: int) -> DataFrame:
     return dealt.mapInPandas(lambda it: _links(it, max_bits), "u long, v long").distinct()
 
 
+def _with_least(marked: DataFrame, place: Column, max_bits: int) -> DataFrame:
+    """``marked`` with ``least``, the smallest ``place`` among the documents of each row's near-duplicate group."""
+    distinct = stored(marked.groupBy("fp").agg(F.min(place).alias("first")), "fingerprints")
+    parts = connected_components(near_fingerprints(distinct, max_bits))
+    named = (distinct.join(parts, distinct["fp"] == parts["node"])
+             .select("fp", "component", "first"))
+    least = named.groupBy("component").agg(F.min("first").alias("least"))
+    linked = named.join(least, "component").select("fp", "least")
+    classes = (distinct.join(linked, "fp", "left")
+               .select("fp", F.coalesce("least", "first").alias("least")))
+    return marked.join(classes, "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``fp`` and ``component_id``.
 
@@ -251,24 +266,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     another. An empty table gives no rows; other columns are ignored.
     """
     marked = stored(with_fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprints")
-    parts = connected_components(near_fingerprints(distinct, max_bits))
-    named = (distinct.join(parts, distinct["fp"] == parts["node"])
-             .select("fp", "component", "first"))
-    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    linked = named.join(least, "component").select("fp", "component_id")
-    classes = (distinct.join(linked, "fp", "left")
-               .select("fp", F.coalesce("component_id", "first").alias("component_id")))
-    return marked.join(classes, "fp").select("doc_id", "fp", "component_id")
+    return _with_least(marked, F.col("doc_id"), max_bits).select("doc_id", "fp", F.col("least").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document, the smallest ``doc_id``, of each near-duplicate group.
 
-    Rows without a ``doc_id`` stay only if no document of their group has one.
+    A document is a ``doc_id`` with its text: different texts stay even if they
+    share an id or have none. Within a group those without an id come last.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    extra = found.filter("doc_id != component_id or (doc_id is null and component_id is not null)").select(
-        F.col("doc_id").alias("_extra")).distinct()
-    left = docs.join(extra, F.col("doc_id").eqNullSafe(F.col("_extra")), "left_anti")
-    return left.dropDuplicates(["doc_id"])
+    marked = stored(with_fingerprints(docs, shingle_words), "fingerprints")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    extra = _with_least(marked, place, max_bits).filter(~place.eqNullSafe(F.col("least"))).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_extra")).distinct()
+    rows = docs.withColumn("_hash", F.xxhash64(whole_text(docs)))
+    left = rows.join(extra, (F.col("_hash") == F.col("_extra")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id")),
+                     "left_anti")
+    return left.dropDuplicates(["doc_id", "_hash"]).drop("_hash")

@@ -75,3 +75,11 @@ def test_documents_with_odd_rows(spark):
         (-1, 3), (1, 1), (3, 3), (3, 3), (5, 3), (8, 8), (9, 8)]
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [1, 3, 8]
     assert isinstance(got, pd.DataFrame) and near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_only_near_copies_replace_each_other(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(300)) for c in "abcd")
+    rows = [(None, one), (None, two), (None, two), (None, three), (1, one), (7, three), (7, four), (2, f"{four} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in drop_near_duplicates(docs, max_bits=8).collect()]
+    assert sorted(got, key=str) == sorted([(None, two), (1, one), (7, three), (2, f"{four} end")], key=str)

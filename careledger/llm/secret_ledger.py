@@ -32,6 +32,15 @@ class SecretRule:
     hint: str = ""
 
 
+# A private key from its BEGIN line over the base64 lines to the END line, if there is one. Line ends may be
+# written out as \n, or be lost; then only long runs of base64 count, and what stands before the END line.
+_GAP = r"(?:\s|\\[nr])"
+_PEM = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        rf"(?:{_GAP}*+(?:Proc-Type|DEK-Info):\x20*+(?:(?!\\[nr])\S)++)*+"
+        rf"(?:{_GAP}*+[A-Za-z0-9+/]{{40,}}+=*+|{_GAP}*+[A-Za-z0-9+/]++=*+(?={_GAP}*+-----END )"
+        r"|[\x20\t\r]*+\n\s*+[A-Za-z0-9+/]++=*+(?=[\x20\t\r]*+(?:\n|\z))|\\n[A-Za-z0-9+/]++=*+(?=\\[nr]))*+"
+        rf"(?:{_GAP}*+-----END [A-Z ]*PRIVATE KEY-----)?+")
+
 # The order settles spans that start at the same place.
 RULES = (
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -40,9 +49,9 @@ RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}", min_chars=24),
     SecretRule("forge", r"gh[opsur]_[A-Za-z0-9]{36,}", hint="gh"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hint="eyJ"),
-    SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hint="-----BEGIN "),
+    SecretRule("pem", _PEM, hint="-----BEGIN "),
 )
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 BLOB_LEDGER = "blob string, rules string, spans array<struct<start:int,rank:int,kind:string,end:int>>"
 
 

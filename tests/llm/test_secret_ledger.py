@@ -41,3 +41,17 @@ def test_redaction_hides_every_secret(spark):
     docs = spark.createDataFrame([(5, TEXTS[5] + " end"), (1, TEXTS[1]), (6, "clean")], "doc_id long, text string")
     got = dict(docs.select("doc_id", redact(F.col("text"), find_secrets(F.col("text")))).collect())
     assert got == {5: "[assign] end", 1: "é [assign]' then [access] and token:ab [assign]", 6: "clean"}
+
+
+def test_private_keys_are_hidden_whole(spark):
+    # Made up for the test: lines of letters in the layout of a private key.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = [*["MIIq+/9" * 9 + "Z"] * 30, "QqZ9=="]
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123ABCD\n\n"
+    keys = [sep.join([begin, *lines, end]) for sep in ("\n", "\r\n", "\n    ", "\\n", " ")]
+    keys += [f"{begin}\n{fields}" + "\n".join([*lines, end]), "\n".join([begin, *lines]), begin]
+    docs = spark.createDataFrame([(i, f"see {k}\nand then more") for i, k in enumerate(keys)], "doc_id long, text string")
+    got = dict(docs.select("doc_id", redact(F.col("text"), find_secrets(F.col("text")))).collect())
+    assert got == dict.fromkeys(range(len(keys)), "see [pem]\nand then more")
+    long = spark.createDataFrame([(begin + "\n" + "\n".join(lines * 3000),)], "text string")
+    assert long.select(redact(F.col("text"), find_secrets(F.col("text")))).first()[0] == "[pem]"

@@ -239,6 +239,11 @@ def near_fingerprints(fps: DataFrame, max_bits: int) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keyed = fps.select("fp", F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(m)) for m in signed)))
                        .alias("mask", "key"))
+    return linked_under_keys(keyed, max_bits)
+
+
+def linked_under_keys(keyed: DataFrame, max_bits: int) -> DataFrame:
+    """Links (u, v) that connect all ``fp`` within ``max_bits`` bits that share a ``key`` of one ``mask``."""
     dealt = keyed.repartition("mask", "key").sortWithinPartitions("mask", "key")
     return dealt.mapInPandas(lambda it: _links(it, max_bits), "u long, v long").distinct()
 

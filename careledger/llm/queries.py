@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm import (byte_bpe, interpolated_lm, line_dedup, order_minhash, packing, pii_crf,
-                            quality_rules, secret_ledger, simhash, url_filter)
+from careledger.llm import (byte_bpe, filter_audit, interpolated_lm, jaccard_join, line_dedup, order_minhash, packing, pii_crf,
+                            quality_rules, resampling, secret_ledger, simhash, url_filter)
 from careledger.llm.tables import read, stored
 from careledger.llm.url_filter import UrlRule
 
@@ -100,3 +100,18 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = map(count, pii_crf.KINDS)
     return found.select("doc_id", *counts, F.sha2(joined_spans(exact), 256).alias("base_sha256"),
                         joined_spans(F.col("spans")).alias("spans"))
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the rank of those drawn for it."""
+    return resampling.resample(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five quality filters removes at its place in every order, per language."""
+    return filter_audit.audit_filters(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that share 85% of their four-word shingles, by component."""
+    return jaccard_join.similar_documents(read(spark, base_dir, "documents"), ngram=4, percent=85)

@@ -59,12 +59,11 @@ def test_components_match_all_pairs(spark):
     assert sorted(map(tuple, got.collect()), key=str) == expected(docs)
 
 
-def test_every_link_is_found_without_the_first_step(spark, monkeypatch):
+def test_every_link_is_found_without_random_comparisons(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL", 3)
     docs = made_up_documents(random.Random(6))
-    stars = jaccard_join.linked_pairs
-    monkeypatch.setattr(jaccard_join, "linked_pairs", lambda pairs, *rest: stars(
-        pairs if "team_a" in pairs.columns else pairs.limit(0), *rest))
+    stars = jaccard_join.star_pairs
+    monkeypatch.setattr(jaccard_join, "star_pairs", lambda keyed: stars(keyed).limit(0))
     assert sorted(map(tuple, similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()),
                   key=str) == expected(docs)
 

@@ -15,11 +15,11 @@ SINGLE_VISIT_ID = r"(?i)\bVisit ID\b\s*:\s*(\d{6,})"
 VISIT_ID_NUMBER = r"\b\d{6,}\b"
 
 
-def claim_visit_ids(description: Column | str) -> tuple[Column, Column]:
+def claim_visit_ids(description: Column | str, as_text: bool = False) -> tuple[Column, Column]:
     """Visit IDs named by a claim description, and whether the list was truncated.
 
-    Returns ``(ids, truncated)``: ``ids`` is an array of bigint in text order,
-    repeats kept, empty when the line names no visit.
+    Returns ``(ids, truncated)``: ``ids`` is an array of bigint (or of the digits
+    ``as_text``) in text order, repeats kept, empty when the line names no visit.
     """
     d = _col(description)
     has_list = F.coalesce(d.rlike(VISIT_ID_LIST), F.lit(False))
@@ -29,7 +29,7 @@ def claim_visit_ids(description: Column | str) -> tuple[Column, Column]:
     ids_text = F.when(has_list, listed).when(
         F.coalesce(single, F.lit("")) != "", F.array(single)
     ).otherwise(F.array().cast("array<string>"))
-    ids = F.transform(ids_text, lambda x: x.try_cast("bigint"))
+    ids = ids_text if as_text else F.transform(ids_text, lambda x: x.try_cast("bigint"))
     truncated = has_list & inside.contains("...")
     return ids, truncated
 

@@ -18,18 +18,19 @@ CLAIMS_EXPORT_COLUMNS = ("claim_line_id", "position", "visit_id", "amount", "sou
 
 def expand_claims(lines: DataFrame, allow_truncated: bool = False,
                   description_col: str = "description",
-                  amount_col: str = "charge_amount") -> DataFrame:
+                  amount_col: str = "charge_amount", ids_as_text: bool = False) -> DataFrame:
     """One row per (claim line, position): the visit named there and its share of the charge.
 
     A line naming no visit, or whose list ends in ``...`` (unless
     ``allow_truncated``), gives one row with a null visit and the whole amount.
     A line with an unreadable amount gives one row per visit with a null amount.
+    ``ids_as_text`` keeps the digits of visit IDs as written, however long they are.
     """
-    ids, truncated = claim_visit_ids(F.col(description_col))
+    ids, truncated = claim_visit_ids(F.col(description_col), ids_as_text)
     cents = claim_amount_cents(F.col(amount_col))
     unresolved = (F.size(ids) == 0) | (truncated if not allow_truncated else F.lit(False))
     prepared = lines.withColumns({
-        "_ids": F.when(unresolved, F.array(F.lit(None).cast("bigint"))).otherwise(ids),
+        "_ids": F.when(unresolved, F.array(F.lit(None).cast("string" if ids_as_text else "bigint"))).otherwise(ids),
         "_cents": cents,
     })
     exploded = prepared.select("*", F.posexplode("_ids").alias("position", "visit_id"))
@@ -41,7 +42,8 @@ def expand_claims(lines: DataFrame, allow_truncated: bool = False,
         "amount": amount,
     })
     keep = [c for c in lines.columns if c not in ("position", "visit_id", "amount")]
-    return out.select(*CLAIMS_EXPORT_COLUMNS, *[c for c in keep if c not in CLAIMS_EXPORT_COLUMNS])
+    named = [c for c in CLAIMS_EXPORT_COLUMNS if c in out.columns]
+    return out.select(*named, *[c for c in keep if c not in named])
 
 
 def claims_export(lines: DataFrame, allow_truncated: bool = False) -> DataFrame:

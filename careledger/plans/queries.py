@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careledger.operators import (allocation, claims, feed, geo, ingest, ledger, mappings, pricing,
-                                  records, reports, sah, star, transactions)
+from careledger.operators import (allocation, bookings, claims, deals, feed, geo, ingest, landing, ledger, mappings, pricing,
+                                  records, reports, restatement, sah, star, transactions)
 from careledger.plans.run import LedgerRun
 from careledger.session import work_dir
+from careledger.sources.tables import Tables
 from careledger.streaming import jobs
 from careledger.streaming.incremental_feed import IncrementalFeed, incremental_feed_table
 
@@ -35,6 +36,22 @@ def export_duplicates_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.export_duplicates_audit(run.tables["visits"], run.tables["shift_costs"])
 
 
+def landed_exports_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits and cost lines of the raw export files: landed, exported as CSV and landed again."""
+    work = work_dir(spark, "landed_exports")
+    landing.land_files(spark, Tables(spark, base_dir)["export_files"], work)
+    out = []
+    for table in landing.KEYS:
+        landing.export_landed(spark.read.parquet(f"{work}/{table}.parquet"), f"{work}/{table}_csv")
+        out.append(landing.common_records(landing.land_exported(spark, f"{work}/{table}_csv", table), table))
+    return out[0].unionByName(out[1])
+
+
+def claim_files_expand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charges per visit from the raw monthly claim files."""
+    return landing.expand_claim_files(Tables(spark, base_dir)["export_files"])
+
+
 # Mappings ------------------------------------------------------------------
 def class_map_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visit-rate key to class, first mapping winning."""
@@ -437,3 +454,22 @@ def shift_feed_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     store = IncrementalFeed(spark, base_dir, f"{work}/store")
     store.run(base_dir, f"{work}/checkpoint")
     return incremental_feed_table(store)
+
+
+# Checks and restatements ---------------------------------------------------
+def double_booked_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed visits whose helper is on another completed visit at the same time."""
+    return bookings.double_booked_visits(Tables(spark, base_dir)["visits"])
+
+
+def month_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, payroll cost and profit per month at its close and now."""
+    tables = Tables(spark, base_dir)
+    return restatement.month_close_restatement(tables["visits"], tables["shift_costs"])
+
+
+def deals_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest state of every CRM deal, merged from the landed pages of changed deals."""
+    store = work_dir(spark, "deals")
+    deals.merge_deals(spark, store, Tables(spark, base_dir)["deal_pages"])
+    return deals.read_deals(spark, store)

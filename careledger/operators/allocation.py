@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from careledger import config
 from careledger.functions.numbers import MONEY, money, round_half_even, to_number
 from careledger.functions.rules import class_group_digits, is_aged_care
+from careledger.functions.text import clean_text
 from careledger.operators.joins import attach
 
 HELPER_METHOD = "helper_hours_weighted"
@@ -265,6 +266,8 @@ def allocation_detail(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
     line total when that total is positive (feed cost 0 for a shift missing
     from the feed), else 1. ``total_cost`` is the unscaled account total,
     repeated on each of its rows. A row is dropped only when both amounts are 0.
+    The class group is the one that visits carry as ``class_group``, else the
+    leading digits of the class.
     """
     loc_col = next((c for c in ("Location", "location", "Helper Region", "helper_region",
                                 "membership_community_name") if c in visits.columns), None)
@@ -272,7 +275,8 @@ def allocation_detail(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
         "_class": F.coalesce(F.col("class_name"), F.lit("")),
         "_loc": F.coalesce(F.col(loc_col).cast("string"), F.lit("")) if loc_col else F.lit(""),
     })
-    v = v.withColumn("_cg", class_group_digits("_class"))
+    own_group = next((clean_text(c) for c in ("class_group", "Class Group") if c in visits.columns), F.lit(None))
+    v = v.withColumn("_cg", F.coalesce(own_group, class_group_digits("_class")))
     stats = shift_hour_stats(v)
     units = v.groupBy("shift_id", "_class", "_loc", "_cg").agg(
         F.sum(_hours()).alias("_h"), F.count(F.lit(1)).alias("_n"))

@@ -120,9 +120,18 @@ def apply_claim_prices(visits: DataFrame, per_visit: DataFrame,
     return priced
 
 
-def price_visits(visits: DataFrame, class_map: DataFrame, per_visit: DataFrame) -> DataFrame:
-    """Cleaned visits with class, claim price and match flags (all columns kept)."""
-    return apply_claim_prices(attach_class(visits, class_map), per_visit)
+def price_visits(visits: DataFrame, class_map: DataFrame, per_visit: DataFrame | None,
+                 schemes: tuple[str, ...] = ("dva", "vhc", "chsp")) -> DataFrame:
+    """Cleaned visits with class, claim price and match flags (all columns kept).
+
+    ``schemes`` are those with a claim table; without any, ``per_visit`` is None
+    and all visits keep their exported price.
+    """
+    classed = attach_class(visits, class_map)
+    if per_visit is None:
+        price = {"original_price": F.col("price"), "claim_eligible": F.lit(False), "claim_matched": F.lit(False)}
+        return classed.withColumns(price)
+    return apply_claim_prices(classed, per_visit, schemes)
 
 
 def priced_visits(priced: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators import (allocation, bookings, claims, deals, feed, geo, ingest, landing, ledger, mappings, pricing,
                                   records, reports, restatement, sah, star, transactions)
+from careledger.plans import publish
 from careledger.plans.run import LedgerRun
 from careledger.session import work_dir
 from careledger.sources.tables import Tables
@@ -228,7 +229,7 @@ def class_account_monthly_cost(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Priced visits with shift totals, allocated cost, status and member revenue share."""
-    run = LedgerRun(spark, base_dir, keep="files")
+    run = LedgerRun(spark, base_dir, keep="files", all_columns=True)
     return allocation.enriched_visits(run.priced, run.feed, run.cost_lines_gl, run.member_revenue,
                                       "gl_class", run.settings)
 
@@ -456,6 +457,14 @@ def shift_feed_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental_feed_table(store)
 
 
+# Monthly job ---------------------------------------------------------------
+def profitability_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manifest of a whole monthly run: rows and total of each published report."""
+    root = work_dir(spark, "profitability")
+    publish.publish_run(spark, base_dir, root)
+    return publish.read_published(spark, root, "manifest")
+
+
 # Checks and restatements ---------------------------------------------------
 def double_booked_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed visits whose helper is on another completed visit at the same time."""

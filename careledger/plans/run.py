@@ -30,21 +30,35 @@ from careledger.sources.tables import Tables
 
 KEEP_MODES = ("none", "files")
 
+# What reports read of the widest tables; notes and other free text stay in the exports.
+_VISITS = frozenset((
+    "visit_id", "shift_id", "helper_id", "helper_region", "membership_uuid", "membership_name", "membership_key",
+    "membership_community_name", "membership_funding_scheme", "scheme", "custom_scheme", "visit_rate", "class_name", "class_group",
+    "price", "original_price", "actual_hours", "projected_hours", "claim_eligible", "claim_matched", "visit_scheduled_start_time"))
+_COST_LINES = frozenset(("shift_cost_line_id", "shift_id", "helper_id", "rule_name", "rate", "rate_value", "units", "row_cost",
+                         "gl_account", "gl_code", *feed.DESCRIPTOR_COLUMNS))
+WORKING_COLUMNS = {"priced": _VISITS, "package_visits": _VISITS, "workbook_visits": _VISITS, "cost_lines_gl": _COST_LINES}
+
 
 class LedgerRun:
     """Lazily built inputs and intermediate tables of one run over ``base_dir``.
 
-    ``keep`` chooses how shared tables are held (see the module notes).
+    ``keep`` chooses how shared tables are held (see the module notes). Kept
+    tables hold only the columns that reports work with (``WORKING_COLUMNS``); with
+    ``all_columns`` priced visits keep theirs. ``exclude_zero_revenue`` drops visits whose price is 0 after
+    claim pricing. A claim table may be absent; its scheme keeps exported prices.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str,
-                 settings: config.Settings = config.DEFAULT, keep: str = "none"):
+    def __init__(self, spark: SparkSession, base_dir: str, settings: config.Settings = config.DEFAULT,
+                 keep: str = "none", all_columns: bool = False, exclude_zero_revenue: bool = False):
         if keep not in KEEP_MODES:
             raise ValueError(f"keep must be one of {', '.join(KEEP_MODES)}")
         self.spark = spark
         self.base_dir = base_dir
         self.settings = settings
         self.keep = keep
+        self.all_columns = all_columns
+        self.exclude_zero_revenue = exclude_zero_revenue
         self.tables = Tables(spark, base_dir)
 
     @cached_property
@@ -57,6 +71,8 @@ class LedgerRun:
         if self.keep == "none":
             return df
         path = f"{self.kept_dir}/{name}"
+        if name in WORKING_COLUMNS and not (self.all_columns and name == "priced"):
+            df = df.select(*(c for c in df.columns if c in WORKING_COLUMNS[name]))
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
@@ -101,19 +117,31 @@ class LedgerRun:
     # Claims and pricing ----------------------------------------------------
     @cached_property
     def claims_expanded(self) -> DataFrame:
+        """One row per visit named by a DVA claim line."""
         return claims.expand_claims(self.tables["dva_claim_lines"],
                                     self.settings.allow_truncated_claims)
 
     @cached_property
-    def claims_per_visit(self) -> DataFrame:
-        return pricing.claims_per_visit(self.claims_expanded, self.tables["vhc_claims"],
-                                        self.tables["chsp_sessions"], self.settings)
+    def claimed_schemes(self) -> tuple[str, ...]:
+        """The schemes whose claim table is there."""
+        names = {"dva": "dva_claim_lines", "vhc": "vhc_claims", "chsp": "chsp_sessions"}
+        return tuple(scheme for scheme, name in names.items() if self.tables.has(name))
+
+    @cached_property
+    def claims_per_visit(self) -> DataFrame | None:
+        """Every claim figure that pricing needs, per visit; None without any claim table."""
+        have = self.claimed_schemes
+        if not have:
+            return None
+        return pricing.claims_per_visit(
+            self.claims_expanded if "dva" in have else None, self.tables["vhc_claims"] if "vhc" in have else None,
+            self.tables["chsp_sessions"] if "chsp" in have else None, self.settings)
 
     @cached_property
     def priced(self) -> DataFrame:
         """Every distinct visit, classed and claim-priced, all columns kept."""
-        return self._kept("priced", pricing.price_visits(self.visits, self.class_map,
-                                                         self.claims_per_visit))
+        priced = pricing.price_visits(self.visits, self.class_map, self.claims_per_visit, self.claimed_schemes)
+        return self._kept("priced", priced.filter("price != 0") if self.exclude_zero_revenue else priced)
 
     # Feed ------------------------------------------------------------------
     @cached_property

@@ -35,6 +35,18 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """A version number that no folder under ``root`` has, committed or not."""
+    used = [int(n) for name in list_dirs(spark, root) if (n := name.removeprefix("version=")).isdigit()]
+    return max(used, default=0) + 1
+
+
+def commit_version(spark: SparkSession, root: str, version: int) -> None:
+    """Mark all that ``version=N`` holds as complete, in one step."""
+    fs, marker = _fs(spark, f"{root}/version={version}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
 def read_latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
     """The latest committed version of a versioned table, and its number (0 if none)."""
     versions = committed_versions(spark, root)

@@ -108,10 +108,20 @@ def secrets_by_path(versions: DataFrame, ledger: DataFrame, rules_version: str =
     named ``spans`` is replaced, all others stay.
     """
     found = (ledger.filter((F.col("rules") == rules_version) & (F.size("spans") > 0))
-             .select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"]))
-    out = versions.drop("spans").join(found, F.sha2(whole_text(versions), 256) == F.col("_blob"), "left")
+             .select("blob", "spans").dropDuplicates(["blob"]))
+    # The row travels as one value, so its columns may have any names.
+    row = F.struct(*(F.col(f"`{c}`") for c in versions.columns if c != "spans")).alias("row")
+    out = versions.select(row, F.sha2(whole_text(versions), 256).alias("blob")).join(found, "blob", "left")
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    return out.withColumn("spans", F.coalesce("_spans", none)).drop("_blob", "_spans")
+    return out.select("row.*", F.coalesce("spans", none).alias("spans"))
+
+
+def hide_private_keys(text: Column) -> Column:
+    """``text`` with each private key replaced by ``[pem]``.
+
+    Do this before lines are removed: without its BEGIN line a key is no longer recognised.
+    """
+    return F.when(text.contains("-----BEGIN "), F.regexp_replace(text, _PEM, "[pem]")).otherwise(text)
 
 
 def redact(text: Column, spans: Column) -> Column:

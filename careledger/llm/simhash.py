@@ -283,8 +283,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     marked = stored(with_fingerprints(docs, shingle_words), "fingerprints")
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     extra = _with_least(marked, place, max_bits).filter(~place.eqNullSafe(F.col("least"))).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_extra")).distinct()
-    rows = docs.withColumn("_hash", F.xxhash64(whole_text(docs)))
-    left = rows.join(extra, (F.col("_hash") == F.col("_extra")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id")),
-                     "left_anti")
-    return left.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("extra")).distinct()
+    # The row travels as one value, so its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own"), F.xxhash64(whole_text(docs)).alias("hash"))
+    left = rows.join(extra, (F.col("hash") == F.col("extra")) & F.col("own").eqNullSafe(F.col("id")), "left_anti")
+    return left.dropDuplicates(["own", "hash"]).select("row.*")

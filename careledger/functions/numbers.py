@@ -33,16 +33,6 @@ def money(c: Column | str) -> Column:
     return _col(c).try_cast(MONEY)
 
 
-def sum0(c: Column | str) -> Column:
-    """Sum that is 0 rather than null when every value is null."""
-    return F.coalesce(F.sum(c), F.lit(0))
-
-
-def money_sum(c: Column | str) -> Column:
-    """Exact sum of an amount column, 0 when there is nothing to sum."""
-    return F.coalesce(F.sum(money(c)), F.lit(0).cast(MONEY))
-
-
 def round_half_even(c: Column | str, places: int = 2) -> Column:
     """Round to ``places`` decimals, half to even, through the exact decimal value."""
     return F.bround(_col(c).try_cast(MONEY), places).cast("double")

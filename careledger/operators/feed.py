@@ -272,7 +272,7 @@ FEED_MEASURES = (
 def conform_feed(feed: DataFrame) -> DataFrame:
     """A shift feed supplied from outside (for example read back from CSV) in feed types.
 
-    Text measures become numbers (unreadable text null), absent measures 0;
+    Text measures become numbers; unreadable, null and absent measures are 0;
     flags are parsed from text (``yes``, ``t``, ``1`` ...) and absent flags are
     false; IDs are trimmed text. A feed without ``margin`` gets the unrounded
     profit over revenue where revenue is positive, as the feed computes it.
@@ -283,10 +283,8 @@ def conform_feed(feed: DataFrame) -> DataFrame:
         if c in types:
             cols[c] = F.when(strip_ws(c) != "", strip_ws(c))
     for c in FEED_MEASURES:
-        if c not in types:
-            cols[c] = F.lit(0.0)
-        elif types[c] == "string":
-            cols[c] = to_number(c)
+        value = F.lit(None) if c not in types else to_number(c) if types[c] == "string" else F.col(c)
+        cols[c] = F.coalesce(value, F.lit(0.0))
     for c in FLAG_COLUMNS:
         if c not in types:
             cols[c] = F.lit(False)

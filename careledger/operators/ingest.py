@@ -61,11 +61,6 @@ def visits_ingest(raw: DataFrame) -> DataFrame:
     return clean_visits(raw).filter(F.col("shift_id").isNotNull()).select(*VISITS_INGEST_COLUMNS)
 
 
-def visits_quarantine(raw: DataFrame) -> DataFrame:
-    """Visits whose cleaned shift ID is null, one row per visit, kept aside for follow-up."""
-    return clean_visits(raw).filter(F.col("shift_id").isNull()).select(*VISITS_INGEST_COLUMNS)
-
-
 def land_visits(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, int]:
     """Write the clean and quarantined visit tables; overwriting makes a rerun idempotent.
 

@@ -31,18 +31,6 @@ def build_session(master: str | None = None, app_name: str = "careledger",
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    Streaming jobs keep their offsets and state under it, and long plans cut
-    lineage there; it must be on storage every executor can reach.
-    """
-    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
-    return value
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared checkpoint folder.
 

@@ -55,14 +55,6 @@ def read_latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | Non
     return spark.read.parquet(f"{root}/version={versions[-1]}"), versions[-1]
 
 
-def path_size(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder); 0 when it does not exist."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

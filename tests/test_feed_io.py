@@ -43,3 +43,11 @@ def test_sorted_detail_orders_by_shift_text(spark):
             for r in rows]
     assert keys == sorted(keys)
     assert len(rows) == detail.count()
+
+
+def test_missing_measures_count_as_zero(spark):
+    # Made-up feed rows as a spreadsheet might hand them back.
+    given = spark.createDataFrame([("1", "10.5", None, 3), ("2", "n/a", 4.0, None)],
+                                  "shift_id string, revenue string, total_cost double, visit_count long")
+    got = [tuple(r) for r in feed.conform_feed(given).select("revenue", "total_cost", "visit_count", "profit").collect()]
+    assert got == [(10.5, 0.0, 3.0, 0.0), (0.0, 4.0, 0.0, 0.0)]

@@ -58,12 +58,10 @@ def geo_enrichment_stats(visits: DataFrame, profiles: DataFrame) -> DataFrame:
 def enrich_first_n(visits: DataFrame, profiles: DataFrame, n: int = 100) -> DataFrame:
     """Geo-enrich only the ``n`` visits with the lowest IDs as a trial run; others stay unenriched.
 
-    The first ``n`` are picked with a distributed top-k, then marked by join.
+    The first ``n`` are picked with a distributed top-k; only they meet the profiles.
     """
-    first = visits.select("visit_id").orderBy("visit_id").limit(n).withColumn("enriched", F.lit(True))
-    marked = visits.join(first, "visit_id", "left")
-    enriched = F.coalesce(F.col("enriched"), F.lit(False))
-    joined = attach(marked, latest_profiles(profiles), "membership_key")
-    return joined.select("visit_id", F.when(enriched, F.col("latitude")).alias("latitude"),
-                         F.when(enriched, F.col("longitude")).alias("longitude"),
-                         enriched.alias("enriched"))
+    first = visits.select("visit_id", "membership_key").orderBy("visit_id").limit(n)
+    found = attach(first, latest_profiles(profiles), "membership_key").select(
+        "visit_id", "latitude", "longitude", F.lit(True).alias("enriched"))
+    return visits.select("visit_id").join(found, "visit_id", "left").select(
+        "visit_id", "latitude", "longitude", F.coalesce("enriched", F.lit(False)).alias("enriched"))

@@ -153,17 +153,21 @@ def read_current_cost_lines(spark: SparkSession, table_root: str) -> DataFrame:
 def export_duplicates_audit(visits_raw: DataFrame, costs_raw: DataFrame) -> DataFrame:
     """Repeated export rows and superseded cost-line versions per table.
 
-    Each table is grouped once by its whole row, which gives the distinct rows
-    and their multiplicity in one shuffle; the counts are taken from that.
+    Each table is grouped once by its key and a hash of the whole row, which gives
+    the distinct rows and their multiplicity in one narrow shuffle.
     """
-    v = (visits_raw.groupBy(*visits_raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    def whole_row(df: DataFrame) -> F.Column:
+        # The hash skips nulls, so it also gets where they are.
+        return F.xxhash64(*df.columns, F.array(*(F.isnull(c) for c in df.columns))).alias("_row")
+
+    v = (visits_raw.groupBy("visit_id", whole_row(visits_raw)).agg(F.count(F.lit(1)).alias("_n"))
          .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
               F.count_distinct("visit_id").alias("distinct_keys")))
     visits_row = v.select(
         F.lit("visits").alias("table_name"), F.col("rows").cast("bigint").alias("rows"),
         "distinct_keys", (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
         F.lit(0).cast("bigint").alias("superseded"))
-    c = (costs_raw.groupBy(*costs_raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    c = (costs_raw.groupBy("shift_cost_line_id", "shift_updated_at", whole_row(costs_raw)).agg(F.count(F.lit(1)).alias("_n"))
          .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
               F.count_distinct("shift_cost_line_id").alias("distinct_keys"),
               F.count_distinct("shift_cost_line_id", "shift_updated_at").alias("versions")))

@@ -406,7 +406,7 @@ def mapping_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cost_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of workbook line cost with exact quartiles."""
-    return reports.cost_profile(LedgerRun(spark, base_dir, keep="files").workbook.lines)
+    return reports.cost_profile(LedgerRun(spark, base_dir, keep="files").workbook_lines)
 
 
 def cost_profile_approx(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -173,6 +173,11 @@ class LedgerRun:
         return sah.sah_cost_export(self.package_visits, self.sah_feed, self.settings)
 
     # Workbook ledger allocation --------------------------------------------
+    @cached_property
+    def workbook_lines(self) -> DataFrame:
+        """Current cost lines with the workbook's account and amount."""
+        return self._kept("workbook_lines", ledger.workbook_lines(self.cost_lines, self.wb_rule_map))
+
     @cached_property
     def workbook(self) -> ledger.WorkbookStages:
         stages = ledger.WorkbookStages(self.visits, self.cost_lines, self.wb_class_map,
@@ -180,7 +185,7 @@ class LedgerRun:
         if self.keep == "none":
             return stages
         # The base stages feed every branch of the allocation; keep them.
-        lines = self._kept("workbook_lines", stages.lines)
+        lines = self.workbook_lines
         visits = self._kept("workbook_visits", stages.visits)
         shares = self._kept("class_hour_shares", ledger.class_hour_shares(visits))
         return ledger.WorkbookStages.from_inputs(

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.numbers import money, round_half_even
+from careledger.session import work_dir
 
 # Seconds in a day, for fractional day differences between timestamps.
 _DAY_SECONDS = 86400.0
@@ -39,31 +38,27 @@ def mapping_coverage(visit_revenue: DataFrame, wb_lines: DataFrame) -> DataFrame
             .unionByName(c.select(F.lit("cost_lines").alias("subject"), "rows", "unmapped")))
 
 
-def exact_quantiles(values: DataFrame, col: str, probs: tuple[float, ...],
-                    buckets: int = 1024) -> list[float | None]:
+def exact_quantiles(values: DataFrame, col: str, probs: tuple[float, ...], buckets: int | None = None) -> list[float | None]:
     """Exact quantiles of ``col`` (linear interpolation between order statistics) without
     bringing the values to one task.
 
-    Values are reduced to (value, count) pairs; approximate quantile bounds cut
-    the distinct values into about ``buckets`` ranges; per-range counts (at
-    most ``buckets`` rows) locate the range and local rank of every order
-    statistic needed; only those few ranges are sorted, each in its own task.
-    Returns one value per probability, ``None`` when there are no values.
+    Values are reduced to (value, count) pairs and dealt by range over ``buckets``
+    partitions (default: the session's), written once so that the ranges stay. Their
+    counts locate the range and local rank of every order statistic needed; only
+    those few ranges are sorted. Returns one value per probability, ``None`` when
+    there are no values.
     """
+    spark = values.sparkSession
+    path = work_dir(spark, "quantiles")
     counted = (values.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_x"))
                .agg(F.count(F.lit(1)).alias("_n")))
-    probe = [i / buckets for i in range(1, buckets)]
-    summary = counted.agg(F.sum("_n").alias("total"),
-                          F.percentile_approx("_x", probe, 10 * buckets).alias("bounds")).first()
-    total = summary["total"] or 0
+    (counted.repartitionByRange(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), "_x")
+     .withColumn("_b", F.spark_partition_id()).write.parquet(path))
+    ranged = spark.read.parquet(path)
+    sizes = sorted((r["_b"], r["_s"]) for r in ranged.groupBy("_b").agg(F.sum("_n").alias("_s")).collect())
+    total = sum(size for _, size in sizes)
     if total == 0:
         return [None for _ in probs]
-    bounds = sorted({b for b in (summary["bounds"] or []) if math.isfinite(b)})
-    literal = ("array(" + ", ".join(f"CAST({b!r} AS DOUBLE)" for b in bounds) + ")" if bounds
-               else "CAST(array() AS array<double>)")
-    ranged = counted.withColumn("_b", F.expr(f"size(filter({literal}, b -> b < _x))"))
-    sizes = sorted((r["_b"], r["_s"])
-                   for r in ranged.groupBy("_b").agg(F.sum("_n").alias("_s")).collect())
     # Zero-based ranks of the order statistics each probability interpolates between.
     positions = [p * (total - 1) for p in probs]
     ranks = sorted({int(pos // 1) for pos in positions}

@@ -31,8 +31,8 @@ from careledger.operators.joins import attach
 
 HELPER_METHOD = "helper_hours_weighted"
 GL_CLASS_METHOD = "shift_gl_class_weighted"
-# What pricing adds to visits for its own use.
-PRICING_COLUMNS = ("rate_key", "dva_amount", "dva_rows", "vhc_rate", "vhc_copay", "vhc_rows", "chsp_revenue", "chsp_rows")
+# What joins and pricing add to visits for their own use.
+WORKING_COLUMNS = ("rate_key", "mapped", "membership_key", "claim_eligible", "claim_matched", "dva_amount", "dva_rows", "vhc_rate", "vhc_copay", "vhc_rows", "chsp_revenue", "chsp_rows")
 
 
 def _hours(col: str = "actual_hours") -> F.Column:
@@ -344,7 +344,7 @@ def enriched_visits(priced: DataFrame, feed: DataFrame, lines_gl: DataFrame,
     else:
         out = out.withColumns({"sah_revenue": F.lit(None).cast("double"),
                                "sah_visit_revenue": F.lit(None).cast("double")})
-    return out.drop(*PRICING_COLUMNS)
+    return out.drop(*WORKING_COLUMNS)
 
 
 def sorted_detail(detail: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def rule_map_load(raw: DataFrame) -> DataFrame:
 
 
 def attach_class(visits: DataFrame, class_map: DataFrame) -> DataFrame:
-    """Add ``rate_key``, ``class_name`` and ``mapped`` to visits by their visit rate."""
+    """Set ``rate_key``, ``class_name`` and ``mapped`` of visits by their visit rate; earlier values go."""
     lookup = class_map.withColumn("_mapped", F.lit(True))
-    keyed = visits.withColumn("rate_key", rate_key("visit_rate"))
+    keyed = visits.drop("class_name").withColumn("rate_key", rate_key("visit_rate"))
     joined = keyed.join(lookup, "rate_key", "left")
     return joined.withColumn("mapped", F.coalesce(F.col("_mapped"), F.lit(False))).drop("_mapped")
 
@@ -85,8 +85,8 @@ def attach_workbook_gl(lines: DataFrame, wb_rules: DataFrame) -> DataFrame:
 
 
 def attach_gl(lines: DataFrame, rule_map: DataFrame) -> DataFrame:
-    """Add ``gl_account`` and ``gl_code`` to cost lines by trimmed rule name."""
-    keyed = lines.withColumn("rule_key", strip_ws("rule_name"))
+    """Set ``gl_account`` and ``gl_code`` of cost lines by trimmed rule name; earlier values go."""
+    keyed = lines.drop("gl_account", "gl_code").withColumn("rule_key", strip_ws("rule_name"))
     return keyed.join(rule_map, "rule_key", "left")
 
 

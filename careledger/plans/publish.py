@@ -7,12 +7,14 @@ either the whole new set or the whole last one, also if a run stops half-way.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger import config
 from careledger.functions.numbers import MONEY, money, round_half_even
-from careledger.operators import allocation, feed, transactions
+from careledger.operators import allocation, feed, star, transactions
 from careledger.plans.run import LedgerRun
 from careledger.sources.storage import commit_version, committed_versions, next_version
 
@@ -33,11 +35,38 @@ def run_reports(run: LedgerRun, billable_only: bool = False) -> dict[str, DataFr
     }
 
 
-def _manifest_row(table: DataFrame, name: str) -> DataFrame:
-    total = round_half_even(F.coalesce(F.sum(money(TOTALS[name])), F.lit(0).cast(MONEY)), 2)
+def _manifest_row(table: DataFrame, name: str, column: str) -> DataFrame:
+    total = round_half_even(F.coalesce(F.sum(money(column)), F.lit(0).cast(MONEY)), 2)
     return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), total.alias("total"))
 
 
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], totals: dict[str, str] | None = None) -> int:
+    """Write ``tables`` as one new version under ``root`` and commit it when all are complete; returns its number.
+
+    A table ``manifest`` with the rows and total of each table named in ``totals`` is added.
+    """
+    version = next_version(spark, root)
+    target = f"{root}/version={version}"
+    rows = []
+    for name, table in tables.items():
+        table.write.parquet(f"{target}/{name}")
+        if totals and name in totals:
+            rows.append(_manifest_row(spark.read.parquet(f"{target}/{name}"), name, totals[name]))
+    if rows:
+        reduce(DataFrame.unionByName, rows).coalesce(1).write.parquet(f"{target}/manifest")
+    commit_version(spark, root, version)
+    return version
+
+
+def publish_star(spark: SparkSession, base_dir: str, root: str) -> int:
+    """Publish the star schema together: shift fact, cost lines and the bridge to client attributes."""
+    run = LedgerRun(spark, base_dir)
+    return publish_tables(spark, root, {
+        "shift_fact": star.star_shift_fact(run.visits, run.cost_lines),
+        "cost_lines": star.star_cost_line_feed(run.cost_lines, run.visits),
+        "membership_bridge": star.membership_bridge(run.visits_ingested)})
+
+
 def publish_run(spark: SparkSession, base_dir: str, root: str, settings: config.Settings = config.DEFAULT,
                 exclude_zero_revenue: bool = False, billable_only: bool = False) -> int:
     """Run the monthly job over ``base_dir`` and publish its tables and manifest; returns the version.
@@ -46,17 +75,7 @@ def publish_run(spark: SparkSession, base_dir: str, root: str, settings: config.
     from them, so a change of the inputs during the run can't reach only some reports.
     """
     run = LedgerRun(spark, base_dir, settings, keep="files", all_columns=True, exclude_zero_revenue=exclude_zero_revenue)
-    version = next_version(spark, root)
-    target = f"{root}/version={version}"
-    manifest = None
-    for name, report in run_reports(run, billable_only).items():
-        report.write.parquet(f"{target}/{name}")
-        if name in TOTALS:
-            row = _manifest_row(spark.read.parquet(f"{target}/{name}"), name)
-            manifest = row if manifest is None else manifest.unionByName(row)
-    manifest.coalesce(1).write.parquet(f"{target}/manifest")
-    commit_version(spark, root, version)
-    return version
+    return publish_tables(spark, root, run_reports(run, billable_only), TOTALS)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from careledger.operators import allocation
+from careledger.operators import allocation, mappings
 from careledger.plans import publish, queries
 from careledger.plans.run import LedgerRun
 from compare import data_dir
@@ -67,3 +67,20 @@ def test_explicit_class_group_wins(spark):
     groups = {r.class_group for r in allocation.allocation_detail(marked, run.cost_lines_gl, run.feed).select("class_group").distinct().collect()}
     plain = {r.class_group for r in allocation.allocation_detail(run.priced, run.cost_lines_gl, run.feed).select("class_group").distinct().collect()}
     assert groups == plain | {"own"}
+
+
+def test_star_tables_are_published_together(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    publish.publish_star(spark, base, scratch_dir)
+    for name, report in (("shift_fact", queries.star_shift_fact), ("cost_lines", queries.star_cost_line_feed),
+                         ("membership_bridge", queries.membership_bridge)):
+        assert rows(publish.read_published(spark, scratch_dir, name)) == rows(report(spark, base)), name
+
+
+def test_enriched_visits_replace_stale_classes_and_hide_working_columns(spark):
+    base = data_dir("sf0.001")
+    columns = queries.enriched_visits(spark, base).columns
+    assert len(set(columns)) == len(columns) and not set(columns) & set(allocation.WORKING_COLUMNS)
+    run = LedgerRun(spark, base)
+    stale = run.visits.withColumn("class_name", F.lit("stale"))
+    assert rows(mappings.visit_classes(stale, run.class_map)) == rows(mappings.visit_classes(run.visits, run.class_map))

@@ -2,8 +2,8 @@
 
 The trees learn from the URLs that the rules decide. Features are taken from the
 text of the URL alone: lengths, depth, shares of digits, entropy, parameters,
-and how often URLs with the same host or path endings were blocked. Endings are
-counted in ``BUCKETS`` hashed groups, so the table of counts has a fixed size.
+and how often URLs with the same host or path endings were blocked. Every ending
+has its own counts, in a table that grows with the URLs and is joined to them.
 Everything is DataFrame expressions and Spark's own trees.
 """
 
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from careledger.llm.tables import LOWER, UPPER, stored
 
-BUCKETS = 1024
 # Trees are fitted on at most about this many labelled URLs, chosen by hash.
 MAX_TRAINING_URLS = 200_000
 SUFFIXES = ("top_domain", "domain", "path_head", "path_tail")
@@ -79,11 +78,19 @@ def lexical_features() -> dict[str, Column]:
 
 
 def _endings() -> dict[str, Column]:
-    """Hashed groups of the endings whose share of blocked URLs is a feature."""
-    def bucket(text: Column) -> Column:
-        return F.pmod(F.xxhash64(text), F.lit(BUCKETS)).cast("int")
-    return {"top_domain": bucket(F.substring_index("host", ".", -1)), "domain": bucket(F.substring_index("host", ".", -3)),
-            "path_head": bucket(F.substring_index("path", "/", 2)), "path_tail": bucket(F.regexp_extract("path", r"\.\w+$", 0))}
+    """The endings whose share of blocked URLs is a feature."""
+    return {"top_domain": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -3),
+            "path_head": F.substring_index("path", "/", 2), "path_tail": F.regexp_extract("path", r"\.\w+$", 0)}
+
+
+def blocked_shares(labelled: DataFrame, overall: float) -> DataFrame:
+    """Share of blocked URLs per ``suffix`` and ``ending``, drawn towards the overall share where few were seen.
+
+    ``labelled`` has ``block`` (0 or 1) and a column per suffix.
+    """
+    pairs = F.explode(F.array(*(F.struct(F.lit(s).alias("suffix"), F.col(s).alias("ending")) for s in SUFFIXES)))
+    return labelled.select("block", pairs.alias("p")).groupBy("p.suffix", "p.ending").agg(
+        ((F.sum("block") + 5 * overall) / (F.count("*") + 5)).alias("share"))
 
 
 def judge_urls(urls: DataFrame, rules: tuple[UrlRule, ...], rounds: int = 10, depth: int = 4) -> DataFrame:
@@ -95,35 +102,31 @@ def judge_urls(urls: DataFrame, rules: tuple[UrlRule, ...], rounds: int = 10, de
     trees. Columns named like a result are replaced, others stay.
     """
     names = ("host", "path", "rule", "verdict", "block_score")
-    rows = with_parts(urls.drop(*names)).withColumn("_rule", rule_for(rules))
-    rows = rows.withColumns({f"_{k}": v for k, v in _endings().items()})
-    block = (F.col("_rule.verdict") == "block").cast("int")
-    labelled = rows.filter("_rule is not null")
-
-    # Share of blocked URLs per ending, smoothed by the overall share; at most 4 * BUCKETS rows.
-    pairs = F.explode(F.array(*(F.struct(F.lit(s).alias("suffix"), F.col(f"_{s}").alias("bucket")) for s in SUFFIXES)))
-    counts = stored(labelled.select(block.alias("block"), pairs.alias("p")).groupBy("p.suffix", "p.bucket")
-                    .agg(F.count("*").alias("n"), F.sum("block").alias("blocked")), "url_endings")
-    n, blocked = counts.filter(F.col("suffix") == SUFFIXES[0]).agg(F.sum("n"), F.sum("blocked")).first()
+    kept = [c for c in urls.columns if c not in names]
+    # The row travels as one value, so its columns can't clash with those added here.
+    rows = with_parts(urls.select(F.struct(*(urls[c] for c in kept)).alias("row"), "url"))
+    rows = rows.withColumns({"fit": rule_for(rules)} | _endings())
+    block = (F.col("fit.verdict") == "block").cast("int")
+    labelled = rows.filter("fit is not null")
+    n, blocked = labelled.agg(F.count("*"), F.sum(block)).first()
     if not n or blocked in (0, n):
         rest = F.struct(F.lit("block" if n and blocked == n else "allow").alias("verdict"), F.lit(None).cast("double").alias("score"))
     else:
-        shares = counts.groupBy().pivot("suffix", list(SUFFIXES)).agg(F.map_from_entries(F.collect_list(F.struct(
-            "bucket", ((F.col("blocked") + 5 * blocked / n) / (F.col("n") + 5)).alias("share")))))
-        rows = rows.crossJoin(F.broadcast(shares))  # one row of four bounded maps
-        features = lexical_features() | {f"{s}_blocked": F.coalesce(F.col(s)[F.col(f"_{s}")], F.lit(blocked / n))
-                                         for s in SUFFIXES}
-        rows = rows.withColumns({f"_x_{k}": v.cast("double") for k, v in features.items()}).drop(*SUFFIXES)
-        rows = VectorAssembler(inputCols=[f"_x_{k}" for k in features], outputCol="_features").transform(rows)
-        chosen = rows.filter("_rule is not null")
+        shares = stored(blocked_shares(labelled.select(block.alias("block"), *SUFFIXES), blocked / n), "url_endings")
+        for s in SUFFIXES:  # Spark broadcasts a small table and splits frequent endings of a large one
+            own = shares.filter(F.col("suffix") == s).select(F.col("ending").alias(s), F.col("share").alias(f"{s}_blocked"))
+            rows = rows.join(own, s, "left")
+        features = lexical_features() | {f"{s}_blocked": F.coalesce(f"{s}_blocked", F.lit(blocked / n)) for s in SUFFIXES}
+        rows = rows.withColumns({f"x_{k}": v.cast("double") for k, v in features.items()})
+        rows = VectorAssembler(inputCols=[f"x_{k}" for k in features], outputCol="features").transform(rows)
+        chosen = rows.filter("fit is not null")
         if n > MAX_TRAINING_URLS:
             chosen = chosen.filter(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1e6 * MAX_TRAINING_URLS / n))
-        trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=rounds, maxDepth=depth, seed=1,
-                              predictionCol="_predicted").setRawPredictionCol("_raw").setProbabilityCol("_chance")
-        model = trees.fit(stored(chosen.select("_features", block.cast("double").alias("_label")), "url_training"))
+        trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=1)
+        model = trees.fit(stored(chosen.select("features", block.cast("double").alias("label")), "url_training"))
         rows = model.transform(rows)
-        rest = F.struct(F.when(F.col("_predicted") == 1, "block").otherwise("allow").alias("verdict"),
-                        vector_to_array("_chance")[1].alias("score"))
-    return rows.select(*(c for c in urls.columns if c not in names), "host", "path", F.col("_rule.rule").alias("rule"),
-                       F.coalesce("_rule.verdict", rest["verdict"]).alias("verdict"),
-                       F.when(F.col("_rule").isNull(), rest["score"]).alias("block_score"))
+        rest = F.struct(F.when(F.col("prediction") == 1, "block").otherwise("allow").alias("verdict"),
+                        vector_to_array("probability")[1].alias("score"))
+    return rows.select(*(F.col("row")[c].alias(c) for c in kept), "host", "path", F.col("fit.rule").alias("rule"),
+                       F.coalesce("fit.verdict", rest["verdict"]).alias("verdict"),
+                       F.when(F.col("fit").isNull(), rest["score"]).alias("block_score"))

@@ -1,6 +1,6 @@
 import random
 
-from careledger.llm.url_filter import UrlRule, judge_urls, with_parts
+from careledger.llm.url_filter import SUFFIXES, UrlRule, blocked_shares, judge_urls, with_parts
 
 RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "bad.org", "/"), UrlRule("allow", "bad.org", "/ok/"))
 
@@ -27,3 +27,17 @@ def test_nothing_to_learn_from(spark):
     urls = spark.createDataFrame([("http://a.net/",)], "url string")
     assert [r.verdict for r in judge_urls(urls, RULES).collect()] == ["allow"]
     assert judge_urls(urls.limit(0), RULES).count() == 0
+
+
+def test_every_ending_has_its_own_share(spark):
+    hosts = [(i % 2, f"h{i // 4}.net") for i in range(8000)] + [(1, "bad.net")] * 3
+    labelled = spark.createDataFrame([(b, "net", h, "/", "") for b, h in hosts], ["block", *SUFFIXES])
+    got = {r.ending: r.share for r in blocked_shares(labelled, 0.5).filter("suffix = 'domain'").collect()}
+    assert len(got) == 2001 and got.pop("bad.net") == 5.5 / 8 and set(got.values()) == {4.5 / 9}
+
+
+def test_columns_with_any_name_and_long_urls(spark):
+    long = "http://" + "a1." * 50_000 + "net/" + "x" * 100_000
+    rows = [("http://a.org/", 1, 2, 3), ("http://bad.org/", 1, 2, 3), (long, 4, 5, 6), (long, 4, 5, 6)]
+    got = judge_urls(spark.createDataFrame(rows, "url string, domain int, features int, row int"), RULES).collect()
+    assert sorted((r.domain, r.features, r.row) for r in got) == [(1, 2, 3)] * 2 + [(4, 5, 6)] * 2

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from careledger.llm.tables import whole_text
 
 KMER = 8
-SLOTS = 24
+SLOTS = 64  # a likeness of 0.25 has a standard error of 0.054
 PICKS = 2
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BASE = 0x9E3779B97F4A7C15

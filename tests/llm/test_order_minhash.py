@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 
-from careledger.llm.order_minhash import SLOTS, compare_with_edits, edited, likeness, signature
+from careledger.llm.order_minhash import KMER, SLOTS, compare_with_edits, edited, likeness, signature
 
 
 def test_likeness_follows_the_edit_distance():
@@ -31,3 +32,25 @@ def test_odd_rows(spark):
     alone = compare_with_edits(docs.filter("doc_id = 1")).collect()
     assert [(r.edited, r.near_next) for r in alone] == [("", 1.0)]
     assert compare_with_edits(docs.limit(0)).count() == 0
+
+
+def numbered_kmers(text):
+    """K-mers with their occurrence numbers, in the order of the text."""
+    seen = Counter()
+    for i in range(len(text) - KMER + 1):
+        kmer = text[i:i + KMER]
+        seen[kmer] += 1
+        yield kmer, seen[kmer]
+
+
+def test_slots_agree_as_often_as_random_orders_over_plain_kmers():
+    rng = random.Random(11)
+    text = "".join(rng.choices("abcd ", k=600)) + "ab" * 20
+    for share in (3, 6, 12):
+        other = edited(text, "".join(rng.choices("abcd ", k=600))[:len(text) // share])
+        a, b, agree = list(numbered_kmers(text)), list(numbered_kmers(other)), 0
+        for _ in range(400):
+            order = {k: rng.random() for k in {*a, *b}}
+            picks = [sorted(sorted(t, key=order.get)[:2], key=t.index) for t in (a, b)]
+            agree += picks[0] == picks[1]
+        assert abs(likeness(signature(text), signature(other)) - agree / 400) < 0.25

@@ -85,6 +85,16 @@ def claims_per_visit(dva_expanded: DataFrame | None, vhc: DataFrame | None,
     )
 
 
+def funder_prices() -> dict[str, F.Column]:
+    """What each funder's claims make a visit worth, from the columns of ``claims_per_visit``."""
+    hours = F.coalesce(F.col("actual_hours"), F.lit(0.0))
+    return {
+        "dva": F.coalesce(F.col("dva_amount").cast("double"), F.lit(0.0)),
+        "vhc": F.coalesce(F.col("vhc_rate") * hours + F.col("vhc_copay"), F.lit(0.0)),
+        "chsp": F.coalesce(F.col("chsp_revenue").cast("double"), F.lit(0.0)),
+    }
+
+
 def apply_claim_prices(visits: DataFrame, per_visit: DataFrame,
                        schemes: tuple[str, ...] = ("dva", "vhc", "chsp")) -> DataFrame:
     """Reprice visits of claim-funded schemes; eligible visits without a claim get 0.
@@ -94,17 +104,12 @@ def apply_claim_prices(visits: DataFrame, per_visit: DataFrame,
     """
     joined = visits.join(per_visit, "visit_id", "left")
     scheme, price = F.col("scheme"), F.col("price")
-    hours = F.coalesce(F.col("actual_hours"), F.lit(0.0))
     eligible = {
         "dva": (scheme == "dva") & F.col("visit_id").isNotNull(),
         "vhc": (scheme == "vhc") & F.col("visit_id").isNotNull() & (price == 0),
         "chsp": (scheme == "chsp") & F.col("visit_id").isNotNull(),
     }
-    new_price = {
-        "dva": F.coalesce(F.col("dva_amount").cast("double"), F.lit(0.0)),
-        "vhc": F.coalesce(F.col("vhc_rate") * hours + F.col("vhc_copay"), F.lit(0.0)),
-        "chsp": F.coalesce(F.col("chsp_revenue").cast("double"), F.lit(0.0)),
-    }
+    new_price = funder_prices()
     expr = None
     for s in schemes:
         expr = (F.when(eligible[s], new_price[s]) if expr is None
@@ -170,6 +175,24 @@ def vhc_claim_rates(vhc: DataFrame, settings: config.Settings = config.DEFAULT)
         vhc_rate("_first", settings.vhc_rates).alias("rate"), "copayment", "claims")
 
 
+def funder_claim_audit(visits: DataFrame, per_visit: DataFrame) -> DataFrame:
+    """Claims to withdraw: their visit wasn't completed, has another scheme or is claimed from several funders.
+
+    One row per visit and funder with at least one fault. ``claims`` counts the
+    funder's claim rows and ``claimed`` is what they would pay, whatever the
+    visit's scheme. Claims that name no visit of the export are left out.
+    """
+    prices = funder_prices()
+    funders = F.filter(F.array(*(F.struct(F.lit(s).alias("funder"), F.col(f"{s}_rows").alias("claims"), p.alias("claimed"))
+                                 for s, p in prices.items())), lambda f: f["claims"] > 0)
+    claimed = visits.select("visit_id", "visit_status", "scheme", "actual_hours").join(per_visit, "visit_id").select(
+        "visit_id", "scheme", (F.size(funders) > 1).alias("several_funders"), F.inline(funders),
+        (~F.coalesce(lower_trim("visit_status") == "completed", F.lit(False))).alias("not_completed"))
+    other = ~F.col("funder").eqNullSafe(lower_trim("scheme"))
+    return claimed.select("visit_id", "funder", "claims", "claimed", "not_completed", other.alias("other_scheme"),
+                          "several_funders").filter("not_completed or other_scheme or several_funders")
+
+
 def visit_revenue(priced: DataFrame, wb_class_map: DataFrame) -> DataFrame:
     """Claim-priced visits with the workbook's class lookup and class group."""
     classed = attach_workbook_class(priced.drop("class_name"), wb_class_map)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careledger.operators import (allocation, bookings, claims, deals, feed, geo, ingest, landing, ledger, mappings, pricing,
-                                  records, reports, restatement, sah, star, transactions)
+                                  records, reports, restatement, sah, star, transactions, worked_time)
 from careledger.plans import publish
 from careledger.plans.run import LedgerRun
 from careledger.session import work_dir
@@ -482,3 +482,22 @@ def deals_current(spark: SparkSession, base_dir: str) -> DataFrame:
     store = work_dir(spark, "deals")
     deals.merge_deals(spark, store, Tables(spark, base_dir)["deal_pages"])
     return deals.read_deals(spark, store)
+
+
+def deal_stage_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When every CRM deal entered and left each stage, merged from the landed pages of changed deals."""
+    store = work_dir(spark, "deal_stages")
+    deals.merge_stage_states(spark, store, Tables(spark, base_dir)["deal_pages"])
+    return deals.read_stage_history(spark, store)
+
+
+def paid_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Care time that no paid shift covers and paid time without care, per worker and month."""
+    tables = Tables(spark, base_dir)
+    return worked_time.paid_time_check(tables["visits"], tables["shift_costs"])
+
+
+def funder_claim_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funder claims of visits that weren't completed, have another scheme or are claimed from several funders."""
+    run = LedgerRun(spark, base_dir)
+    return pricing.funder_claim_audit(run.visits, run.claims_per_visit)

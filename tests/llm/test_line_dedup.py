@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pandas as pd
+
 from careledger.llm import line_dedup
 from careledger.llm.line_dedup import dedup_lines, edit_distance
 
@@ -12,6 +15,19 @@ def test_edit_distance_counts_changes():
     assert edit_distance("same", "same") == 0
 
 
+def test_edit_distance_gives_up_only_above_the_limit():
+    rng = random.Random(5)
+    for _ in range(300):
+        a = "".join(rng.choices("abcd", k=rng.randint(1, 150)))
+        b = list(a)
+        for _ in range(rng.randint(0, 60)):
+            at = rng.randrange(len(b) + 1)
+            b[at:at + rng.randint(0, 1)] = rng.choice(("", "x", "b", "ab"))
+        whole = edit_distance(a, "".join(b))
+        for most in (whole - 1, whole, whole + 5):
+            assert edit_distance(a, "".join(b), most) == (whole if whole <= most else float("inf"))
+
+
 def test_one_occurrence_of_each_line_stays(spark):
     near = LONG.replace("term100 ", "TERM-100 other ")
     rows = [(1, f"first own line\n{LONG}\n---\n---"), (2, f"{LONG}\nsecond own line"), (3, f"{near}\nthird OWN line"),
@@ -88,3 +104,14 @@ def test_shared_runs_never_rule_out_similar_texts():
     maybe = line_dedup.may_be_similar(texts, copies, 0.8)
     assert all(maybe[i] for i, (a, b) in enumerate(zip(texts, copies)) if line_dedup.similar(a, b, 0.8))
     assert not line_dedup.may_be_similar(["the quick brown fox jumps over it"], ["a lazy dog sleeps under that tree"], 0.8)[0]
+
+
+def test_lines_under_one_key_leave_a_task_only_if_they_are_similar():
+    rng = random.Random(4)
+    texts = [" ".join(f"{rng.getrandbits(24):06x}" for _ in range(20)) for _ in range(60)]
+    texts += [t[:-6] + "change" for t in texts[:3]]
+    n = len(texts)
+    rows = pd.DataFrame({"id": range(n), "key": 7, "team": range(n), "fp": 0, "samples": [np.array([7] + [0] * 11)] * n,
+                         "text": texts, "cell": 0, "cell_a": 0, "cell_b": 0})
+    found = pd.concat(line_dedup._in_cells(iter([rows[:40], rows[40:]]), 24, 0.8))
+    assert sorted(found.itertuples(index=False, name=None)) == [(0, 60), (1, 61), (2, 62)]

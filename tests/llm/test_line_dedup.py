@@ -115,3 +115,11 @@ def test_lines_under_one_key_leave_a_task_only_if_they_are_similar():
                          "text": texts, "cell": 0, "cell_a": 0, "cell_b": 0})
     found = pd.concat(line_dedup._in_cells(iter([rows[:40], rows[40:]]), 24, 0.8))
     assert sorted(found.itertuples(index=False, name=None)) == [(0, 60), (1, 61), (2, 62)]
+
+
+def test_frequent_words_of_every_document_are_delayed(spark):
+    words = [f"common{i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, f"{w} " * 2000) for i, w in enumerate(words)], "doc_id long, text string")
+    delays = line_dedup.word_delays(line_dedup._keyed(docs))
+    slots = line_dedup.word_hashes(" ".join(words))[0] >> np.uint64(48)
+    assert (delays[slots.astype(int)] > 1).all()

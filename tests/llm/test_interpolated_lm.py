@@ -38,3 +38,18 @@ def test_probabilities_add_up_to_one():
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_documents(docs).count() == 0
+
+
+def test_pairs_of_rare_words_count_on_their_own(spark):
+    # 9,000 words, each always followed by the same other one; no word is more frequent than another.
+    words = [f"w{i}" for i in range(9000)]
+    follows = dict(zip(words, random.Random(3).sample(words, len(words))))
+    texts = [" ".join(f"{a} {follows[a]}" for a in words[i::30]) for i in range(30)] * 8
+    shuffled = " ".join(f"{a} {b}" for a, b in zip(words[::30], words[1::30]))
+    training = [i for i in range(400) if zlib.crc32(str(i).encode()) % 5 != 1][:len(texts)]
+    true, false = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    docs = spark.createDataFrame([*zip(training, texts), (true, texts[0]), (false, shuffled)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in score_documents(docs).collect()}
+    assert rows[true].held_out and rows[true].n_known == rows[true].n_tokens == rows[false].n_tokens
+    # All 600 words can be told from the one before, if its pairs aren't mixed with those of other words.
+    assert rows[true].score > -600 * 0.5 > rows[false].score

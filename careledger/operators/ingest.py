@@ -7,7 +7,7 @@ starts from one row per visit and one current row per cost line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careledger.functions.numbers import parse_currency
@@ -26,6 +26,16 @@ VISITS_INGEST_COLUMNS = (
 )
 
 
+def first_rows(df: DataFrame, key: str, order: Column) -> DataFrame:
+    """The first row of each ``key`` by ``order``, whole.
+
+    Rows travel as they are, and only with the columns that a report uses; an
+    aggregate of each column would send a state beside every value.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return df.withColumn("_place", place).filter("_place = 1").drop("_place")
+
+
 def clean_visits(raw: DataFrame) -> DataFrame:
     """One cleaned row per distinct visit, visits without a shift included.
 
@@ -38,7 +48,7 @@ def clean_visits(raw: DataFrame) -> DataFrame:
     raw = raw.withColumnsRenamed({name: name for name in VISIT_REQUIRED})  # headers may differ in case
     require_columns(raw, VISIT_REQUIRED, "visits")
     # Repeated export rows are identical copies, so any one row per visit_id will do.
-    distinct = raw.dropDuplicates(["visit_id"])
+    distinct = first_rows(raw, "visit_id", F.col("visit_id"))
     derived = {
         "shift_id": clean_id("visit_shift_id"),
         "helper_id": clean_id("helper_id"),
@@ -90,10 +100,12 @@ COST_LINE_COLUMNS = (
 def latest_versions(raw: DataFrame) -> DataFrame:
     """The latest version of every cost line; identical repeated rows count once.
 
-    Each column is an aggregate of its own, so a report scans only those it uses.
+    A line whose versions all lack their time keeps its ID alone.
     """
-    return raw.groupBy("shift_cost_line_id").agg(*(
-        F.max_by(c, "shift_updated_at").alias(c) for c in raw.columns if c != "shift_cost_line_id"))
+    latest = first_rows(raw, "shift_cost_line_id", F.desc_nulls_last("shift_updated_at"))
+    dated = F.col("shift_updated_at").isNotNull()
+    return latest.select("shift_cost_line_id", *(
+        F.when(dated, F.col(c)).alias(c) for c in raw.columns if c != "shift_cost_line_id"))
 
 
 def derive_cost_fields(lines: DataFrame) -> DataFrame:

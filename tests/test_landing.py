@@ -1,6 +1,7 @@
 """Landing jobs: idempotent merges, counts, contract checks; plan shape of the main reports."""
 
 import os
+import re
 
 import pytest
 
@@ -88,3 +89,12 @@ def test_visits_accept_older_column_spellings(spark):
     got = sorted(tuple(r) for r in ingest.clean_visits(renamed).select(cols).collect())
     expected = sorted(tuple(r) for r in ingest.clean_visits(original).select(cols).collect())
     assert got == expected
+
+
+def test_versions_travel_as_plain_rows(spark, capsys):
+    rows = [(1, 10, "a", 1), (1, 11, None, 2), (2, 20, "b", None), (None, 30, "c", 1), (None, 31, "d", 3)]
+    raw = spark.createDataFrame(rows, "shift_cost_line_id long, shift_id long, rule_name string, shift_updated_at int")
+    latest = ingest.latest_versions(raw)
+    latest.explain("formatted")
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == [str(len(raw.columns))]
+    assert {tuple(r) for r in latest.collect()} == {(1, 11, None, 2), (2, None, None, None), (None, 31, "d", 3)}

@@ -27,6 +27,7 @@ from careledger import config
 from careledger.functions.numbers import MONEY, money, round_half_even, to_number
 from careledger.functions.rules import class_group_digits, is_aged_care
 from careledger.functions.text import clean_text
+from careledger.operators.ingest import with_exported_columns
 from careledger.operators.joins import attach
 
 HELPER_METHOD = "helper_hours_weighted"
@@ -34,6 +35,9 @@ GL_CLASS_METHOD = "shift_gl_class_weighted"
 # What joins and pricing add to visits for their own use.
 WORKING_COLUMNS = ("rate_key", "mapped", "membership_key", "claim_eligible", "claim_matched", "dva_amount", "dva_rows", "vhc_rate", "vhc_copay", "vhc_rows", "chsp_revenue", "chsp_rows")
 
+# What pricing makes of a visit.
+PRICE_COLUMNS = ("class_name", "original_price", "price")
+
 
 def _hours(col: str = "actual_hours") -> F.Column:
     return F.coalesce(F.col(col), F.lit(0.0))
@@ -208,15 +212,16 @@ def _unit_share(h: F.Column, n: F.Column, aged: F.Column, plain, high, low) -> F
 
 
 def gl_class_allocation(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
-                        settings: config.Settings = config.DEFAULT) -> DataFrame:
+                        settings: config.Settings = config.DEFAULT, stats: DataFrame | None = None) -> DataFrame:
     """Per visit: the shift's allocatable cost split by account rules, scaled to feed cost, with on-cost.
 
     ``visits`` must carry ``in_feed`` and ``shift_total_cost``. Scaling, first
     case that applies: shift not in the feed, 0; no allocatable lines, feed cost
     by hours; line total L > 0 differing from feed cost F, multiply by F / L;
     L = 0 with F > 0 and hours, equal shares of F; otherwise unscaled.
+    ``stats`` are the ``shift_hour_stats`` of the visits, if they are at hand.
     """
-    stats = shift_hour_stats(visits.filter(F.col("in_feed")))
+    stats = shift_hour_stats(visits) if stats is None else stats
     feed_keys = feed.select("shift_id")
     lines = allocatable_lines(lines_gl, settings.currency_rates).join(
         feed_keys, "shift_id", "left_semi")
@@ -245,16 +250,21 @@ def gl_class_allocation(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
 
 def visit_cost_allocation(visits: DataFrame, feed: DataFrame, lines_gl: DataFrame,
                           method: str = "gl_class",
-                          settings: config.Settings = config.DEFAULT) -> DataFrame:
+                          settings: config.Settings = config.DEFAULT, per_shift: DataFrame | None = None) -> DataFrame:
     """Allocated wage cost per visit with status columns.
 
     ``method``: ``"gl_class"`` (by account, rate rank and class) or ``"helper"`` (helper hours).
+    The visits also get the columns of ``per_shift``, a table with one row per shift.
     """
+    # All that belongs to the shift is joined before the helper's hours, so visits are sent once for it.
+    known = visits if per_shift is None else visits.join(per_shift, "shift_id", "left")
     if method == "helper":
-        return helper_hours_allocation(visits, feed, settings=settings)
-    marked = with_feed_membership(visits, feed)
-    status = allocation_status(marked, helper_hours_table(marked, "feed"))
-    return gl_class_allocation(status, lines_gl, feed, settings)
+        return helper_hours_allocation(known, feed, settings=settings)
+    marked = with_feed_membership(known, feed)
+    allocated = gl_class_allocation(marked, lines_gl, feed, settings, shift_hour_stats(visits))
+    # The hours need no more of the visits than their keys.
+    hours = with_feed_membership(visits.select("shift_id", "helper_id", "actual_hours"), feed)
+    return allocation_status(allocated, helper_hours_table(hours, "feed"))
 
 
 def allocation_detail(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
@@ -324,17 +334,18 @@ def class_account_monthly_cost(detail: DataFrame, visits: DataFrame) -> DataFram
 
 def enriched_visits(priced: DataFrame, feed: DataFrame, lines_gl: DataFrame,
                     member_revenue: DataFrame | None, method: str = "gl_class",
-                    settings: config.Settings = config.DEFAULT) -> DataFrame:
+                    settings: config.Settings = config.DEFAULT, exported: DataFrame | None = None) -> DataFrame:
     """Priced visits with shift totals, allocated cost with on-cost, status and member revenue.
 
-    Figures that only serve pricing, such as claim counts, are left out.
+    Figures that only serve pricing, such as claim counts, are left out. With the raw
+    visit export as ``exported``, ``priced`` needs only the columns that the figures are
+    made from, and the visits get all others at the end.
     """
     from careledger.operators.transactions import spread_member_revenue
 
-    allocated = visit_cost_allocation(priced, feed, lines_gl, method, settings)
     shift_revenue = (priced.filter(F.col("shift_id").isNotNull()).groupBy("shift_id")
                      .agg(F.sum(money("price")).alias("_shift_rev")))
-    out = allocated.join(shift_revenue, "shift_id", "left").withColumns({
+    out = visit_cost_allocation(priced, feed, lines_gl, method, settings, shift_revenue).withColumns({
         "shift_total_revenue": round_half_even(
             F.coalesce(F.col("_shift_rev"), F.lit(0).cast(MONEY)), 2),
         "shift_total_cost": round_half_even("shift_total_cost", 2),
@@ -344,6 +355,9 @@ def enriched_visits(priced: DataFrame, feed: DataFrame, lines_gl: DataFrame,
     else:
         out = out.withColumns({"sah_revenue": F.lit(None).cast("double"),
                                "sah_visit_revenue": F.lit(None).cast("double")})
+    if exported is not None:
+        added = [c for c in out.columns if c not in priced.columns or c in PRICE_COLUMNS]
+        out = with_exported_columns(out, added, exported)
     return out.drop(*WORKING_COLUMNS)
 
 

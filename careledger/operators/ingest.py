@@ -37,18 +37,27 @@ def first_rows(df: DataFrame, key: str, order: Column) -> DataFrame:
 
 
 def clean_visits(raw: DataFrame) -> DataFrame:
-    """One cleaned row per distinct visit, visits without a shift included.
+    """One cleaned row per distinct visit, visits without a shift included."""
+    # Repeated export rows are identical copies, so any one row per visit_id will do.
+    return clean_visit_rows(first_rows(named_visits(raw), "visit_id", F.col("visit_id")))
 
-    IDs are canonicalised, member text trimmed, the funding scheme trimmed and
-    lower-cased, a missing price becomes 0 and hours stay nullable. Columns the
-    rules do not touch pass through unchanged.
-    """
+
+def named_visits(raw: DataFrame) -> DataFrame:
+    """The visit export under its current column names."""
     if "visit_shift_id" not in map(str.lower, raw.columns):
         raw = raw.withColumnsRenamed(VISIT_HEADERS)
     raw = raw.withColumnsRenamed({name: name for name in VISIT_REQUIRED})  # headers may differ in case
     require_columns(raw, VISIT_REQUIRED, "visits")
-    # Repeated export rows are identical copies, so any one row per visit_id will do.
-    distinct = first_rows(raw, "visit_id", F.col("visit_id"))
+    return raw
+
+
+def clean_visit_rows(raw: DataFrame) -> DataFrame:
+    """Every row of ``named_visits`` cleaned, repeated rows included.
+
+    IDs are canonicalised, member text trimmed, the funding scheme trimmed and
+    lower-cased, a missing price becomes 0 and hours stay nullable. Columns the
+    rules do not touch pass through unchanged.
+    """
     derived = {
         "shift_id": clean_id("visit_shift_id"),
         "helper_id": clean_id("helper_id"),
@@ -63,7 +72,20 @@ def clean_visits(raw: DataFrame) -> DataFrame:
         derived["custom_scheme"] = clean_text("membership_custom_funding_scheme_name")
     if "membership_id" in raw.columns:
         derived["membership_key"] = clean_text("membership_id")
-    return distinct.withColumns(derived)
+    return raw.withColumns(derived)
+
+
+def with_exported_columns(figures: DataFrame, added: list[str], raw: DataFrame) -> DataFrame:
+    """The visits of ``figures`` (one row each): every exported and cleaned column, and those named in ``added``.
+
+    Whole rows, notes included, are sent once: they meet the finished figures by
+    visit, and repeated rows are dropped in the same place.
+    """
+    # As a field, a missing visit ID equals another missing one.
+    visit = F.struct("visit_id").alias("_visit")
+    joined = named_visits(raw).select("*", visit).join(figures.select(visit, F.struct(*added).alias("_figures")), "_visit")
+    cleaned = clean_visit_rows(first_rows(joined, "_visit", F.col("_visit")))
+    return cleaned.drop("_visit", *added).select("*", "_figures.*").drop("_figures")
 
 
 def visits_ingest(raw: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ from careledger.sources.storage import commit_version, committed_versions, next_
 # The column that the manifest totals; the allocation detail is published without a line of its own.
 TOTALS = {"shift_feed": "revenue", "enriched_visits": "price", "purchases_export": "total_cost"}
 
+# What the published feed and its limit to billable shifts need.
+PUBLISHED_FEED = (*feed.SHIFT_FEED_COLUMNS, "unrounded_revenue", "cost_line_count")
+
 
 def run_reports(run: LedgerRun, billable_only: bool = False) -> dict[str, DataFrame]:
     """The four reports of a run; ``billable_only`` limits the published feed to billable shifts."""
@@ -29,7 +32,7 @@ def run_reports(run: LedgerRun, billable_only: bool = False) -> dict[str, DataFr
     return {
         "shift_feed": feed.shift_feed(published),
         "enriched_visits": allocation.enriched_visits(run.priced, run.feed, run.cost_lines_gl, run.member_revenue,
-                                                      "gl_class", run.settings),
+                                                      "gl_class", run.settings, run.tables["visits"]),
         "purchases_export": transactions.purchases_export(run.accounts, run.visits, run.settings),
         "allocation_detail": allocation.allocation_detail(run.priced, run.cost_lines_gl, run.feed, run.settings),
     }
@@ -74,7 +77,8 @@ def publish_run(spark: SparkSession, base_dir: str, root: str, settings: config.
     Priced visits, cost lines and invoice lines are written once and all reports are made
     from them, so a change of the inputs during the run can't reach only some reports.
     """
-    run = LedgerRun(spark, base_dir, settings, keep="files", all_columns=True, exclude_zero_revenue=exclude_zero_revenue)
+    run = LedgerRun(spark, base_dir, settings, keep="files", feed_columns=PUBLISHED_FEED,
+                    exclude_zero_revenue=exclude_zero_revenue)
     return publish_tables(spark, root, run_reports(run, billable_only), TOTALS)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careledger.operators import (allocation, bookings, claims, deals, feed, geo, ingest, landing, ledger, mappings, pricing,
                                   records, reports, restatement, sah, star, transactions, worked_time)
 from careledger.plans import publish
-from careledger.plans.run import LedgerRun
+from careledger.plans.run import SHIFT_COST, LedgerRun
 from careledger.session import work_dir
 from careledger.sources.tables import Tables
 from careledger.streaming import jobs
@@ -229,9 +229,9 @@ def class_account_monthly_cost(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Priced visits with shift totals, allocated cost, status and member revenue share."""
-    run = LedgerRun(spark, base_dir, keep="files", all_columns=True)
+    run = LedgerRun(spark, base_dir, keep="files", feed_columns=SHIFT_COST)
     return allocation.enriched_visits(run.priced, run.feed, run.cost_lines_gl, run.member_revenue,
-                                      "gl_class", run.settings)
+                                      "gl_class", run.settings, run.tables["visits"])
 
 
 # Invoices ------------------------------------------------------------------

@@ -22,6 +22,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careledger import config
 from careledger.operators import claims, feed, ingest, ledger, mappings, pricing, sah, transactions
@@ -30,34 +31,37 @@ from careledger.sources.tables import Tables
 
 KEEP_MODES = ("none", "files")
 
-# What reports read of the widest tables; notes and other free text stay in the exports.
+# What reports that keep tables read of them; names, notes and other text stay in the exports.
 _VISITS = frozenset((
-    "visit_id", "shift_id", "helper_id", "helper_region", "membership_uuid", "membership_name", "membership_key",
-    "membership_community_name", "membership_funding_scheme", "scheme", "custom_scheme", "visit_rate", "class_name", "class_group",
-    "price", "original_price", "actual_hours", "projected_hours", "claim_eligible", "claim_matched", "visit_scheduled_start_time"))
-_COST_LINES = frozenset(("shift_cost_line_id", "shift_id", "helper_id", "rule_name", "rate", "rate_value", "units", "row_cost",
-                         "gl_account", "gl_code", *feed.DESCRIPTOR_COLUMNS))
-WORKING_COLUMNS = {"priced": _VISITS, "package_visits": _VISITS, "workbook_visits": _VISITS, "cost_lines_gl": _COST_LINES}
+    "visit_id", "shift_id", "helper_id", "helper_region", "membership_uuid", "membership_community_name",
+    "membership_funding_scheme", "scheme", "class_name", "class_group", "Class Group", "Location", "location", "Helper Region",
+    "price", "original_price", "actual_hours", "projected_hours", "visit_scheduled_start_time"))
+_COST_LINES = frozenset(("shift_id", "rule_name", "rate", "rate_value", "row_cost", "gl_code"))
+_FEED = frozenset(("shift_id", "helper_id", "total_cost"))
+WORKING_COLUMNS = {"priced": _VISITS, "package_visits": _VISITS, "workbook_visits": _VISITS, "cost_lines_gl": _COST_LINES,
+                   "feed": _FEED}
+# A shift's cost is all that the allocation by account and class needs of the feed.
+SHIFT_COST = ("shift_id", "total_cost")
 
 
 class LedgerRun:
     """Lazily built inputs and intermediate tables of one run over ``base_dir``.
 
     ``keep`` chooses how shared tables are held (see the module notes). Kept
-    tables hold only the columns that reports work with (``WORKING_COLUMNS``); with
-    ``all_columns`` priced visits keep theirs. ``exclude_zero_revenue`` drops visits whose price is 0 after
+    tables hold only the columns that reports work with (``WORKING_COLUMNS``); a report that
+    needs others of the feed names them as ``feed_columns``. ``exclude_zero_revenue`` drops visits whose price is 0 after
     claim pricing. A claim table may be absent; its scheme keeps exported prices.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, settings: config.Settings = config.DEFAULT,
-                 keep: str = "none", all_columns: bool = False, exclude_zero_revenue: bool = False):
+                 keep: str = "none", feed_columns: tuple[str, ...] = (), exclude_zero_revenue: bool = False):
         if keep not in KEEP_MODES:
             raise ValueError(f"keep must be one of {', '.join(KEEP_MODES)}")
         self.spark = spark
         self.base_dir = base_dir
         self.settings = settings
         self.keep = keep
-        self.all_columns = all_columns
+        self.working_columns = WORKING_COLUMNS | ({"feed": frozenset(feed_columns)} if feed_columns else {})
         self.exclude_zero_revenue = exclude_zero_revenue
         self.tables = Tables(spark, base_dir)
 
@@ -71,8 +75,8 @@ class LedgerRun:
         if self.keep == "none":
             return df
         path = f"{self.kept_dir}/{name}"
-        if name in WORKING_COLUMNS and not (self.all_columns and name == "priced"):
-            df = df.select(*(c for c in df.columns if c in WORKING_COLUMNS[name]))
+        if name in self.working_columns:
+            df = df.select(*(F.col(f"`{c}`") for c in df.columns if c in self.working_columns[name]))
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from careledger.operators import allocation, mappings
+from careledger.operators import allocation, ingest, mappings
 from careledger.plans import publish, queries
 from careledger.plans.run import LedgerRun
 from compare import data_dir
@@ -84,3 +84,22 @@ def test_enriched_visits_replace_stale_classes_and_hide_working_columns(spark):
     run = LedgerRun(spark, base)
     stale = run.visits.withColumn("class_name", F.lit("stale"))
     assert rows(mappings.visit_classes(stale, run.class_map)) == rows(mappings.visit_classes(run.visits, run.class_map))
+
+
+def test_whole_visits_are_sent_once(spark):
+    plan = queries.enriched_visits(spark, data_dir("sf0.001"))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    nodes = {node.split("\n")[0]: node for node in plan.split("\n\n")}
+    assert len([n for name, n in nodes.items() if ") Exchange" in name and "visit_tasks_note" in n]) == 1
+
+
+def test_figures_meet_repeated_visits_and_one_without_id(spark):
+    raw = spark.createDataFrame([(1, "7.0", 5.0, "a"), (1, "7.0", 5.0, "a"), (None, "8", 6.0, "b"), (3, "9", 7.0, "c")],
+                                "visit_id bigint, visit_shift_id string, visit_projected_price double, visit_tasks_note string")
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in (
+        "helper_id", "membership_uuid", "membership_community_name", "membership_funding_scheme")}
+        | {c: F.lit(1.0) for c in ("actual_visit_hours", "projected_visit_hours")})
+    figures = spark.createDataFrame([(1, 50.0), (None, 60.0)], "visit_id bigint, price double")
+    out = ingest.with_exported_columns(figures, ["price"], raw)
+    assert rows(out.select("visit_id", "shift_id", "price", "visit_tasks_note")) == rows(spark.createDataFrame(
+        [(1, "7", 50.0, "a"), (None, "8", 60.0, "b")], "visit_id bigint, shift_id string, price double, visit_tasks_note string"))

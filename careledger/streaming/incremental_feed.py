@@ -2,12 +2,14 @@
 
 Visit and cost-line files are streamed together; every micro-batch
 
-1. appends its raw rows to the landed history (repeats are harmless: visits
-   are de-duplicated by ID and line versions by (line, update time));
+1. adds its raw rows to the landed history, in a folder of its own (repeats are
+   harmless: visits are de-duplicated by ID and line versions by (line, update
+   time));
 2. finds the shifts it touches: shifts of its visits, shifts of its cost
    lines, and every shift that any version of those lines names;
 3. recomputes the feed for those shifts only, from the whole history of those
-   shifts, with claim pricing from the claim tables;
+   shifts, with claim pricing from the claim tables (the first feed has nothing
+   to merge with and is computed from all rows at once);
 4. writes a new feed version: untouched rows as they were plus the
    recomputed rows.
 
@@ -99,7 +101,17 @@ class IncrementalFeed:
     def _history(self, path: str) -> DataFrame | None:
         if not path_exists(self.spark, path):
             return None
-        return self.spark.read.parquet(path)
+        # Each batch has a folder of its own; rows of older stores lie beside them.
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(path)
+
+    def _kept(self, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+        """The rows of a batch, read back from the history.
+
+        A batch of a stream reads its source files whole whenever it is used, so it is used once.
+        """
+        folder = f"{path}/batch-{batch_id}"
+        rows.write.mode("append").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def current_feed(self) -> DataFrame | None:
         """The feed as of the last committed batch."""
@@ -110,7 +122,7 @@ class IncrementalFeed:
         return (batch_id + 1) * BATCH_STEP in committed_versions(self.spark, self.feed_root)
 
     def _stored_shifts(self, shifts: DataFrame, version: int) -> DataFrame:
-        """The distinct shift IDs that a feed version recomputes, fixed before the history grows."""
+        """The distinct shift IDs that a feed version recomputes."""
         path = f"{self.root}/touched/version={version}"
         shifts.filter(F.col("shift_id").isNotNull()).distinct().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
@@ -122,28 +134,28 @@ class IncrementalFeed:
             return
         if self.claims_per_visit is None:
             self.refresh_claims()
-        touched_parts = []
-        if costs_batch is not None:
-            previous = self._history(self.costs_path)
-            touched_parts.append(costs_batch.select(clean_id("shift_id").alias("shift_id")))
-            if previous is not None:
-                # Every version counts: after a stop the history may hold this batch already.
-                ids = costs_batch.select("shift_cost_line_id").distinct()
-                before = previous.join(ids, "shift_cost_line_id", "left_semi")
-                touched_parts.append(before.select(clean_id("shift_id").alias("shift_id")))
-        if visits_batch is not None:
-            touched_parts.append(visits_batch.select(clean_id("visit_shift_id").alias("shift_id")))
+        visits = None if visits_batch is None else self._kept(visits_batch, self.visits_path, batch_id)
+        costs = None if costs_batch is None else self._kept(costs_batch, self.costs_path, batch_id)
         version = (batch_id + 1) * BATCH_STEP
-        touched = self._stored_shifts(reduce(DataFrame.unionByName, touched_parts), version)
-
-        if visits_batch is not None:
-            visits_batch.write.mode("append").parquet(self.visits_path)
-        if costs_batch is not None:
-            costs_batch.write.mode("append").parquet(self.costs_path)
-        self._recompute(touched, version)
-
-    def _recompute(self, touched: DataFrame, version: int) -> None:
-        """Write a feed version in which the touched shifts follow from the whole history."""
+        if self.current_feed() is None:
+            self._recompute(None, version)
+            return
+        touched_parts = []
+        if costs is not None:
+            touched_parts.append(costs.select(clean_id("shift_id").alias("shift_id")))
+            # Every version counts, also those of this batch.
+            ids = costs.select("shift_cost_line_id").distinct()
+            versions = self._history(self.costs_path).join(ids, "shift_cost_line_id", "left_semi")
+            touched_parts.append(versions.select(clean_id("shift_id").alias("shift_id")))
+        if visits is not None:
+            touched_parts.append(visits.select(clean_id("visit_shift_id").alias("shift_id")))
+        self._recompute(self._stored_shifts(reduce(DataFrame.unionByName, touched_parts), version), version)
+
+    def _recompute(self, touched: DataFrame | None, version: int) -> None:
+        """Write a feed version in which the touched shifts follow from the whole history.
+
+        Without ``touched`` all shifts do.
+        """
         visits_all = self._history(self.visits_path)
         costs_all = self._history(self.costs_path)
         old = self.current_feed()
@@ -152,17 +164,19 @@ class IncrementalFeed:
         else:
             # Only rows of touched shifts are read past the scan: the history is
             # filtered before it is de-duplicated, never shuffled whole.
-            lookup = touched
-            visits = ingest.clean_visits(visits_all.join(
-                lookup, clean_id("visit_shift_id") == lookup["shift_id"], "left_semi"))
-            priced = pricing.price_visits(visits, self.class_map, self.claims_per_visit)
-            if costs_all is not None:
-                lines = self._touched_lines(costs_all, lookup)
-            else:
+            if touched is not None:
+                visits_all = visits_all.join(
+                    touched, clean_id("visit_shift_id") == touched["shift_id"], "left_semi")
+            priced = pricing.price_visits(ingest.clean_visits(visits_all), self.class_map, self.claims_per_visit)
+            if costs_all is None:
                 lines = self._empty_lines()
+            elif touched is None:
+                lines = ingest.current_cost_lines(costs_all)
+            else:
+                lines = self._touched_lines(costs_all, touched)
             recomputed = feed.build_shift_feed(priced, mappings.attach_gl(lines, self.rule_map))
             recomputed = recomputed.select(*feed.SHIFT_FEED_COLUMNS)
-        if old is None:
+        if old is None or touched is None:
             new = recomputed
         elif recomputed is None:
             new = old

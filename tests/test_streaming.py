@@ -200,3 +200,18 @@ def test_incremental_feed_follows_a_line_moved_to_another_shift(spark, scratch_d
         assert rows(incremental_feed_table(store)) == rows(expected), batch_id
     final = {r["shift_id"]: r["total_cost"] for r in incremental_feed_table(store).collect()}
     assert final == {"7001": 0.0, "7003": 80.0}
+
+
+def test_incremental_feed_reads_a_batch_once(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passes(line):
+        seen.add(1)
+        return True
+    counted = F.udf(passes, "boolean").asNondeterministic()
+    store = IncrementalFeed(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "store"))
+    for batch_id in range(2):
+        line = cost_line(spark, 800001 + batch_id, "7001", 2.0, T0).filter(counted("shift_cost_line_id"))
+        store.apply(visit(spark, 900001 + batch_id, "7001", 80.0), line, batch_id)
+        assert seen.value == batch_id + 1
+    assert [r["total_cost"] for r in incremental_feed_table(store).collect()] == [160.0]

@@ -39,7 +39,7 @@ _VISITS = frozenset((
 _COST_LINES = frozenset(("shift_id", "rule_name", "rate", "rate_value", "row_cost", "gl_code"))
 _FEED = frozenset(("shift_id", "helper_id", "total_cost"))
 WORKING_COLUMNS = {"priced": _VISITS, "package_visits": _VISITS, "workbook_visits": _VISITS, "cost_lines_gl": _COST_LINES,
-                   "feed": _FEED}
+                   "feed": _FEED, "sah_feed": _FEED}
 # A shift's cost is all that the allocation by account and class needs of the feed.
 SHIFT_COST = ("shift_id", "total_cost")
 

@@ -46,3 +46,11 @@ def test_reports_scan_only_their_cost_columns(spark):
 def test_unknown_way_to_keep(spark):
     with pytest.raises(ValueError):
         run_module.LedgerRun(spark, data_dir("sf0.001"), keep="always")
+
+
+def test_kept_feed_holds_only_what_the_allocation_reads(spark):
+    base = data_dir("sf0.001")
+    assert set(run_module.LedgerRun(spark, base, keep="files").sah_feed.columns) == {"shift_id", "helper_id", "total_cost"}
+    run = run_module.LedgerRun(spark, base, keep="files", feed_columns=run_module.SHIFT_COST)
+    assert set(run.feed.columns) == {"shift_id", "total_cost"}
+    assert "shift_start" not in run.cost_lines_gl.columns

@@ -86,6 +86,11 @@ class LedgerRun:
         """Every distinct cleaned visit, null shifts included."""
         return ingest.clean_visits(self.tables["visits"])
 
+    @cached_property
+    def visit_rows(self) -> DataFrame:
+        """Every cleaned row of the visit export, for figures that repeated rows don't change."""
+        return ingest.clean_visit_rows(ingest.named_visits(self.tables["visits"]))
+
     @cached_property
     def cost_lines(self) -> DataFrame:
         """Current cost lines with every source column."""

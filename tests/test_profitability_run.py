@@ -103,3 +103,11 @@ def test_figures_meet_repeated_visits_and_one_without_id(spark):
     out = ingest.with_exported_columns(figures, ["price"], raw)
     assert rows(out.select("visit_id", "shift_id", "price", "visit_tasks_note")) == rows(spark.createDataFrame(
         [(1, "7", 50.0, "a"), (None, "8", 60.0, "b")], "visit_id bigint, shift_id string, price double, visit_tasks_note string"))
+
+
+def test_purchases_are_named_without_a_pass_for_repeated_visits(spark):
+    base = data_dir("sf0.001")
+    run = LedgerRun(spark, base, keep="files", feed_columns=publish.PUBLISHED_FEED)
+    purchases = publish.run_reports(run)["purchases_export"]
+    assert "Window" not in purchases._jdf.queryExecution().executedPlan().toString()
+    assert rows(purchases) == rows(queries.purchases_export(spark, base))

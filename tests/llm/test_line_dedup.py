@@ -106,6 +106,36 @@ def test_shared_runs_never_rule_out_similar_texts():
     assert not line_dedup.may_be_similar(["the quick brown fox jumps over it"], ["a lazy dog sleeps under that tree"], 0.8)[0]
 
 
+def _changed(rng, text, edits):
+    signs = list(text)
+    for _ in range(edits):
+        at = rng.randrange(len(signs) + 1)
+        signs[at:at + rng.randint(0, 3)] = rng.choice(("", "x", "b", "ab", "xyz"))
+    return "".join(signs)
+
+
+def test_quick_comparisons_agree_with_the_distance():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abé ", k=rng.randint(128, 400))) for _ in range(200)]
+    copies = [_changed(rng, t, rng.randint(0, 60)) + "x" * 128 for t in texts]
+    whole = [edit_distance(a, b) for a, b in zip(texts, copies)]
+    assert (line_dedup.least_distances(texts, copies, 2) <= whole).all()
+    starts = [t[:128] for t in texts], [t[:128] for t in copies]
+    assert line_dedup.least_distances(*starts, 2).tolist() == [edit_distance(a, b) for a, b in zip(*starts)]
+    assert not any(line_dedup.few_edits(a, b, n - 1) for a, b, n in zip(texts, copies, whole))
+
+
+def test_only_texts_that_may_be_similar_are_compared_whole():
+    rng = random.Random(8)
+    # Unlike texts made of the same few syllables share most short runs of characters.
+    texts = ["".join(rng.choices(("an", "the", "er ", "ti", "on ", "in"), k=k)) for k in (20, 40, 150, 400) for _ in range(50)]
+    others = ["".join(rng.sample(t, len(t))) for t in texts[:100]] + [t[len(t) // 2:] + t[:len(t) // 2] for t in texts[100:]]
+    assert line_dedup.may_be_similar(texts, others, 0.8).mean() < 0.05
+    near = [_changed(rng, t, len(t) // 20) for t in texts]
+    maybe = line_dedup.may_be_similar(texts, near, 0.8)
+    assert all(m or not line_dedup.similar(a, b, 0.8) for m, a, b in zip(maybe, texts, near))
+
+
 def test_lines_under_one_key_leave_a_task_only_if_they_are_similar():
     rng = random.Random(4)
     texts = [" ".join(f"{rng.getrandbits(24):06x}" for _ in range(20)) for _ in range(60)]

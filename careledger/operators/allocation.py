@@ -20,7 +20,7 @@ collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careledger import config
@@ -49,11 +49,19 @@ def feed_shifts(feed: DataFrame) -> DataFrame:
                        F.lit(True).alias("_in_feed"))
 
 
-def with_feed_membership(visits: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add ``in_feed`` and ``shift_total_cost`` (0 when the shift is not in the feed)."""
-    joined = visits.join(feed_shifts(feed), "shift_id", "left")
+def with_feed_membership(visits: DataFrame, feed: DataFrame, whole_feed: bool = False) -> DataFrame:
+    """Add ``in_feed`` and ``shift_total_cost`` (0 when the shift is not in the feed).
+
+    A ``whole_feed`` is made from these visits and limited to no part of them, so it has every
+    shift that they name. Visits then meet it only where their shift's cost is read.
+    """
+    shifts = feed_shifts(feed)
+    if whole_feed:
+        # With one row per shift for sure, Spark leaves out a join that adds nothing to the result.
+        shifts = shifts.dropDuplicates(["shift_id"])
+    joined = visits.join(shifts, "shift_id", "left")
     return joined.withColumns({
-        "in_feed": F.coalesce(F.col("_in_feed"), F.lit(False)),
+        "in_feed": F.col("shift_id").isNotNull() if whole_feed else F.coalesce(F.col("_in_feed"), F.lit(False)),
         "shift_total_cost": F.coalesce(F.col("_feed_cost"), F.lit(0.0)),
     }).drop("_in_feed", "_feed_cost")
 
@@ -154,23 +162,26 @@ def allocatable_lines(lines_gl: DataFrame, currency_rates: bool = True) -> DataF
              F.coalesce(rate, F.lit(0.0)).alias("rate"), "row_cost")
 
 
-def account_pools(lines: DataFrame, shift_stats: DataFrame,
-                  settings: config.Settings = config.DEFAULT) -> DataFrame:
-    """Per (shift, account): total, top rate, and the plain, top-rate and other-rate pools.
+def account_costs(lines: DataFrame) -> DataFrame:
+    """Per (shift, account) of allocatable lines: top rate, total, and the cost at the top rate and below.
 
-    Lines are first reduced to one row per (shift, account, rate), so the
-    top-rate test runs on a handful of rows per shift.
+    Lines are reduced to one row per (shift, account, rate) before they are sent,
+    so the top-rate test runs on a handful of rows per shift.
     """
     by_rate = lines.groupBy("shift_id", "gl", "rate").agg(F.sum(money("row_cost")).alias("_c"))
-    top = by_rate.groupBy("shift_id", "gl").agg(F.max("rate").alias("top_rate"))
-    ranked = by_rate.join(top, ["shift_id", "gl"])
+    ranked = by_rate.withColumn("top_rate", F.max("rate").over(Window.partitionBy("shift_id", "gl")))
     at_top = F.abs(F.col("rate") - F.col("top_rate")) <= (1e-6 + 1e-9 * F.abs(F.col("top_rate")))
-    pools = ranked.groupBy("shift_id", "gl").agg(
+    return ranked.groupBy("shift_id", "gl").agg(
         F.first("top_rate").alias("top_rate"),
         F.sum("_c").alias("gl_total"),
         F.sum(F.when(at_top, F.col("_c")).otherwise(F.lit(0).cast(MONEY))).alias("_high"),
         F.sum(F.when(~at_top, F.col("_c")).otherwise(F.lit(0).cast(MONEY))).alias("_low"))
-    pools = pools.join(shift_stats.select("shift_id", "has_aged"), "shift_id", "left")
+
+
+def account_pools(costs: DataFrame, shift_stats: DataFrame,
+                  settings: config.Settings = config.DEFAULT) -> DataFrame:
+    """Per row of ``account_costs``: total, top rate, and the plain, top-rate and other-rate pools."""
+    pools = costs.join(shift_stats.select("shift_id", "has_aged"), "shift_id", "left")
     split_by_rate = F.col("gl").isin(*settings.rate_ranked_gl_codes) & F.coalesce(
         F.col("has_aged"), F.lit(False))
     zero = F.lit(0).cast(MONEY)
@@ -181,8 +192,8 @@ def account_pools(lines: DataFrame, shift_stats: DataFrame,
         F.when(split_by_rate, F.col("_low")).otherwise(zero).alias("pool_low"))
 
 
-def shift_hour_stats(visits: DataFrame) -> DataFrame:
-    """Per shift: visit count, hours of all, aged-care and other visits, any aged care."""
+def shift_hour_stats(visits: DataFrame, *more: F.Column) -> DataFrame:
+    """Per shift: visit count, hours of all, aged-care and other visits, any aged care, and the aggregates ``more``."""
     aged = F.col("_aged")
     v = visits.filter(F.col("shift_id").isNotNull()).withColumn("_aged", is_aged_care("class_name"))
     return v.groupBy("shift_id").agg(
@@ -190,7 +201,7 @@ def shift_hour_stats(visits: DataFrame) -> DataFrame:
         F.sum(_hours()).alias("H"),
         F.sum(F.when(aged, _hours()).otherwise(0.0)).alias("Ha"),
         F.sum(F.when(~aged, _hours()).otherwise(0.0)).alias("Ho"),
-        F.bool_or(aged).alias("has_aged"))
+        F.bool_or(aged).alias("has_aged"), *more)
 
 
 def _unit_share(h: F.Column, n: F.Column, aged: F.Column, plain, high, low) -> F.Column:
@@ -212,20 +223,21 @@ def _unit_share(h: F.Column, n: F.Column, aged: F.Column, plain, high, low) -> F
 
 
 def gl_class_allocation(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
-                        settings: config.Settings = config.DEFAULT, stats: DataFrame | None = None) -> DataFrame:
+                        settings: config.Settings = config.DEFAULT, stats: DataFrame | None = None,
+                        costs: DataFrame | None = None) -> DataFrame:
     """Per visit: the shift's allocatable cost split by account rules, scaled to feed cost, with on-cost.
 
     ``visits`` must carry ``in_feed`` and ``shift_total_cost``. Scaling, first
     case that applies: shift not in the feed, 0; no allocatable lines, feed cost
     by hours; line total L > 0 differing from feed cost F, multiply by F / L;
     L = 0 with F > 0 and hours, equal shares of F; otherwise unscaled.
-    ``stats`` are the ``shift_hour_stats`` of the visits, if they are at hand.
+    ``stats`` are the ``shift_hour_stats`` of the visits and ``costs`` the
+    ``account_costs`` of the lines, if they are at hand.
     """
     stats = shift_hour_stats(visits) if stats is None else stats
-    feed_keys = feed.select("shift_id")
-    lines = allocatable_lines(lines_gl, settings.currency_rates).join(
-        feed_keys, "shift_id", "left_semi")
-    pools = account_pools(lines, stats, settings).groupBy("shift_id").agg(
+    costs = account_costs(allocatable_lines(lines_gl, settings.currency_rates)) if costs is None else costs
+    in_feed = costs.join(feed.select("shift_id"), "shift_id", "left_semi")
+    pools = account_pools(in_feed, stats, settings).groupBy("shift_id").agg(
         F.sum("pool_plain").cast("double").alias("_plain"),
         F.sum("pool_high").cast("double").alias("_high"),
         F.sum("pool_low").cast("double").alias("_low"),
@@ -250,25 +262,32 @@ def gl_class_allocation(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
 
 def visit_cost_allocation(visits: DataFrame, feed: DataFrame, lines_gl: DataFrame,
                           method: str = "gl_class",
-                          settings: config.Settings = config.DEFAULT, per_shift: DataFrame | None = None) -> DataFrame:
+                          settings: config.Settings = config.DEFAULT, per_shift: tuple[F.Column, ...] = (),
+                          costs: DataFrame | None = None, hours_from: DataFrame | None = None,
+                          whole_feed: bool = False) -> DataFrame:
     """Allocated wage cost per visit with status columns.
 
     ``method``: ``"gl_class"`` (by account, rate rank and class) or ``"helper"`` (helper hours).
-    The visits also get the columns of ``per_shift``, a table with one row per shift.
+    The visits also get the aggregates ``per_shift`` of their shift. ``costs`` are the
+    ``account_costs`` of the lines, if they are at hand. ``hours_from`` are the same visits before
+    columns were joined to them, so that sums over visits don't repeat those joins.
+    ``whole_feed``: see ``with_feed_membership``.
     """
-    # All that belongs to the shift is joined before the helper's hours, so visits are sent once for it.
-    known = visits if per_shift is None else visits.join(per_shift, "shift_id", "left")
+    source = visits if hours_from is None else hours_from
     if method == "helper":
-        return helper_hours_allocation(known, feed, settings=settings)
-    marked = with_feed_membership(known, feed)
-    allocated = gl_class_allocation(marked, lines_gl, feed, settings, shift_hour_stats(visits))
+        if per_shift:
+            visits = visits.join(source.groupBy("shift_id").agg(*per_shift), "shift_id", "left")
+        return helper_hours_allocation(visits, feed, settings=settings)
+    # All that belongs to the shift is joined before the helper's hours, so visits are sent once for it.
+    marked = with_feed_membership(visits, feed)
+    allocated = gl_class_allocation(marked, lines_gl, feed, settings, shift_hour_stats(source, *per_shift), costs)
     # The hours need no more of the visits than their keys.
-    hours = with_feed_membership(visits.select("shift_id", "helper_id", "actual_hours"), feed)
+    hours = with_feed_membership(source.select("shift_id", "helper_id", "actual_hours"), feed, whole_feed)
     return allocation_status(allocated, helper_hours_table(hours, "feed"))
 
 
 def allocation_detail(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
-                      settings: config.Settings = config.DEFAULT) -> DataFrame:
+                      settings: config.Settings = config.DEFAULT, costs: DataFrame | None = None) -> DataFrame:
     """Cost before on-cost per shift, account, class, location and class group.
 
     Visits are reduced to class groups per shift and lines to pools per
@@ -277,7 +296,7 @@ def allocation_detail(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
     from the feed), else 1. ``total_cost`` is the unscaled account total,
     repeated on each of its rows. A row is dropped only when both amounts are 0.
     The class group is the one that visits carry as ``class_group``, else the
-    leading digits of the class.
+    leading digits of the class. ``costs`` are the ``account_costs`` of the lines, if they are at hand.
     """
     loc_col = next((c for c in ("Location", "location", "Helper Region", "helper_region",
                                 "membership_community_name") if c in visits.columns), None)
@@ -290,10 +309,8 @@ def allocation_detail(visits: DataFrame, lines_gl: DataFrame, feed: DataFrame,
     stats = shift_hour_stats(v)
     units = v.groupBy("shift_id", "_class", "_loc", "_cg").agg(
         F.sum(_hours()).alias("_h"), F.count(F.lit(1)).alias("_n"))
-    visited = stats.select("shift_id")
-    lines = allocatable_lines(lines_gl, settings.currency_rates).join(
-        visited, "shift_id", "left_semi")
-    pools = account_pools(lines, stats, settings)
+    costs = account_costs(allocatable_lines(lines_gl, settings.currency_rates)) if costs is None else costs
+    pools = account_pools(costs, stats, settings)
     line_sum = pools.groupBy("shift_id").agg(F.sum("gl_total").cast("double").alias("_L"))
     feed_cost = feed.select("shift_id", F.col("total_cost").alias("_F"))
     scale_side = line_sum.join(feed_cost, "shift_id", "left").select(
@@ -334,27 +351,31 @@ def class_account_monthly_cost(detail: DataFrame, visits: DataFrame) -> DataFram
 
 def enriched_visits(priced: DataFrame, feed: DataFrame, lines_gl: DataFrame,
                     member_revenue: DataFrame | None, method: str = "gl_class",
-                    settings: config.Settings = config.DEFAULT, exported: DataFrame | None = None) -> DataFrame:
+                    settings: config.Settings = config.DEFAULT, exported: DataFrame | None = None,
+                    costs: DataFrame | None = None, whole_feed: bool = False) -> DataFrame:
     """Priced visits with shift totals, allocated cost with on-cost, status and member revenue.
 
     Figures that only serve pricing, such as claim counts, are left out. With the raw
     visit export as ``exported``, ``priced`` needs only the columns that the figures are
-    made from, and the visits get all others at the end.
+    made from, and the visits get all others at the end. ``costs`` are the
+    ``account_costs`` of the lines, if they are at hand. ``whole_feed``: see ``with_feed_membership``.
     """
     from careledger.operators.transactions import spread_member_revenue
 
-    shift_revenue = (priced.filter(F.col("shift_id").isNotNull()).groupBy("shift_id")
-                     .agg(F.sum(money("price")).alias("_shift_rev")))
-    out = visit_cost_allocation(priced, feed, lines_gl, method, settings, shift_revenue).withColumns({
+    # The member's account has the longest key; visits that have met it carry it no further.
+    if member_revenue is not None:
+        known = spread_member_revenue(priced, member_revenue)
+    else:
+        known = priced.withColumns({"sah_revenue": F.lit(None).cast("double"),
+                                    "sah_visit_revenue": F.lit(None).cast("double")})
+    revenue = F.sum(money("price")).alias("_shift_rev")
+    out = visit_cost_allocation(known, feed, lines_gl, method, settings, (revenue,), costs, priced, whole_feed).withColumns({
         "shift_total_revenue": round_half_even(
             F.coalesce(F.col("_shift_rev"), F.lit(0).cast(MONEY)), 2),
         "shift_total_cost": round_half_even("shift_total_cost", 2),
     }).drop("_shift_rev")
-    if member_revenue is not None:
-        out = spread_member_revenue(out, member_revenue, priced)
-    else:
-        out = out.withColumns({"sah_revenue": F.lit(None).cast("double"),
-                               "sah_visit_revenue": F.lit(None).cast("double")})
+    member = [c for c in ("sah_revenue", "member_hours", "sah_visit_revenue") if c in out.columns]
+    out = out.select(*(F.col(f"`{c}`") for c in out.columns if c not in member), *member)
     if exported is not None:
         added = [c for c in out.columns if c not in priced.columns or c in PRICE_COLUMNS]
         out = with_exported_columns(out, added, exported)

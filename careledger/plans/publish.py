@@ -32,9 +32,11 @@ def run_reports(run: LedgerRun, billable_only: bool = False) -> dict[str, DataFr
     return {
         "shift_feed": feed.shift_feed(published),
         "enriched_visits": allocation.enriched_visits(run.priced, run.feed, run.cost_lines_gl, run.member_revenue,
-                                                      "gl_class", run.settings, run.tables["visits"]),
+                                                      "gl_class", run.settings, run.tables["visits"], run.account_costs,
+                                                      whole_feed=True),
         "purchases_export": transactions.purchases_export(run.accounts, run.visit_rows, run.settings),
-        "allocation_detail": allocation.allocation_detail(run.priced, run.cost_lines_gl, run.feed, run.settings),
+        "allocation_detail": allocation.allocation_detail(run.priced, run.cost_lines_gl, run.feed, run.settings,
+                                                          run.account_costs),
     }
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger import config
-from careledger.operators import claims, feed, ingest, ledger, mappings, pricing, sah, transactions
+from careledger.operators import allocation, claims, feed, ingest, ledger, mappings, pricing, sah, transactions
 from careledger.session import work_dir
 from careledger.sources.tables import Tables
 
@@ -123,6 +123,12 @@ class LedgerRun:
         """Current cost lines with ledger account and code by trimmed rule name."""
         return self._kept("cost_lines_gl", mappings.attach_gl(self.cost_lines, self.rule_map))
 
+    @cached_property
+    def account_costs(self) -> DataFrame:
+        """What allocation needs of the cost lines, per shift and ledger account."""
+        lines = allocation.allocatable_lines(self.cost_lines_gl, self.settings.currency_rates)
+        return self._kept("account_costs", allocation.account_costs(lines))
+
     # Claims and pricing ----------------------------------------------------
     @cached_property
     def claims_expanded(self) -> DataFrame:

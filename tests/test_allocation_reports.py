@@ -81,3 +81,25 @@ def test_a_cost_over_three_classes_keeps_its_cents(spark):
     rules = spark.createDataFrame([("Travel", "50012 - Direct Wages - Travel")], "wb_rule string, gl_account string")
     out = ledger.conserving_allocation(ledger.WorkbookStages(visits, lines, classes, rules)).collect()
     assert sorted(float(r.allocated_cost) for r in out) == [33.33, 33.33, 33.34]
+
+
+def test_missing_keys_and_repeated_visits_with_a_whole_feed(spark, lines):
+    visits = spark.createDataFrame([
+        (1, "S", "h1", "12 Aged Care", 1.0, 80.0, "m1"), (1, "S", "h1", "12 Aged Care", 1.0, 80.0, "m1"),
+        (2, "S", None, None, None, 120.0, None), (3, None, "h1", "13 Disability", 2.0, None, "m1"), (None, "T", "h2", "", 0.0, 5.0, "m2")],
+        "visit_id bigint, shift_id string, helper_id string, class_name string, actual_hours double, price double, membership_uuid string")
+    shifts = spark.createDataFrame([("S", "h1", 200.0), ("T", "h2", 30.0)], "shift_id string, helper_id string, total_cost double")
+    revenue = spark.createDataFrame([("m1", 100.0), ("m3", 7.0)], "membership_uuid string, sah_revenue double")
+    names = ("visit_id", "shift_total_revenue", "shift_total_cost", "visit_cost_allocated", "helper_hours", "allocation_reason", "sah_visit_revenue")
+    for whole in (False, True):
+        out = allocation.enriched_visits(visits, shifts, lines, revenue, whole_feed=whole)
+        assert sorted((tuple(r[n] for n in names) for r in out.collect()), key=str) == [
+            (1, 280.0, 200.0, 120.75, 2.0, "ok", 25.0), (1, 280.0, 200.0, 120.75, 2.0, "ok", 25.0),
+            (2, 280.0, 200.0, 0.0, 0.0, "missing_helper_id", None), (3, 0.0, 0.0, 0.0, 2.0, "missing_shift_id", 50.0),
+            (None, 5.0, 30.0, 36.22, 0.0, "zero_helper_hours", None)]
+
+
+def test_rates_that_differ_by_rounding_share_the_top(spark):
+    lines = spark.createDataFrame([("S", 50001, 60.0, 1.0), ("S", 50001, 60.0 + 1e-9, 2.0), ("S", 50001, 40.0, 4.0), ("S", 50012, 0.0, 8.0)],
+                                  "shift_id string, gl int, rate double, row_cost double")
+    assert rows(allocation.account_costs(lines), "gl", "gl_total", "_high", "_low") == [(50001, 7, 3, 4), (50012, 8, 8, 0)]

@@ -111,3 +111,18 @@ def test_purchases_are_named_without_a_pass_for_repeated_visits(spark):
     purchases = publish.run_reports(run)["purchases_export"]
     assert "Window" not in purchases._jdf.queryExecution().executedPlan().toString()
     assert rows(purchases) == rows(queries.purchases_export(spark, base))
+
+
+def test_cost_lines_are_summed_once_for_both_allocation_reports(spark):
+    run = LedgerRun(spark, data_dir("sf0.001"), keep="files", feed_columns=publish.PUBLISHED_FEED)
+    reports = publish.run_reports(run)
+    for name in ("enriched_visits", "allocation_detail"):
+        assert "row_cost" not in reports[name]._jdf.queryExecution().executedPlan().toString(), name
+
+
+def test_visits_meet_a_whole_feed_only_for_their_cost(spark):
+    run = LedgerRun(spark, data_dir("sf0.001"), keep="files")
+    marked = allocation.with_feed_membership(run.priced, run.feed, whole_feed=True)
+    hours = allocation.helper_hours_table(marked)
+    assert "Join" not in hours._jdf.queryExecution().executedPlan().toString()
+    assert rows(hours) == rows(allocation.helper_hours_table(allocation.with_feed_membership(run.priced, run.feed)))

helper_all_hours_allocation: carry only what helper hours need

Symptom: The report shuffled more than twice the size of its input to give each visit one amount.
Evidence: Over 0.08 GB it wrote 199 MB of shuffle, 89 MB of it to find distinct visits with member accounts and regions that it never reads. Visits then met the feed by shift twice, only to learn that their shift is in it.
Fix: Keep only the visit columns that the feed and the allocation read, compute cost lines and feed where they are read instead of writing them first, and mark visits of the feed by their shift alone, as a feed made from all visits has every shift.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1053 -> 838 s, shuffle 2.19 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.49 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 302 -> 285 MB; at 6 GB of input CPU 3991 -> 2994 s, shuffle 13.68 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.36 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 573 -> 538 MB; with hot keys, at 1 GB of input CPU 1222 -> 796 s, shuffle 2.15 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.49 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 302 -> 285 MB.

@@ -105,15 +105,15 @@ def allocation_status(visits: DataFrame, helper_hours: DataFrame) -> DataFrame:
 
 
 def helper_hours_allocation(visits: DataFrame, feed: DataFrame, denominator: str = "feed",
-                            settings: config.Settings = config.DEFAULT) -> DataFrame:
+                            settings: config.Settings = config.DEFAULT, whole_feed: bool = False) -> DataFrame:
     """Spread each feed helper's cost over the helper's visits by hours, times the on-cost.
 
     Only the helper the feed names for a shift carries that shift's cost.
     Visits failing ``allocation_ok`` get 0. With ``denominator="all"`` the
     hours of visits outside the feed also count, so less than the whole cost
-    may be allocated.
+    may be allocated. ``whole_feed``: see ``with_feed_membership``.
     """
-    marked = with_feed_membership(visits, feed)
+    marked = with_feed_membership(visits, feed, whole_feed)
     status = allocation_status(marked, helper_hours_table(marked, "feed"))
     if denominator == "all":
         all_hours = helper_hours_table(marked, "all").withColumnRenamed("_helper_hours", "_all_hours")
@@ -277,7 +277,7 @@ def visit_cost_allocation(visits: DataFrame, feed: DataFrame, lines_gl: DataFram
     if method == "helper":
         if per_shift:
             visits = visits.join(source.groupBy("shift_id").agg(*per_shift), "shift_id", "left")
-        return helper_hours_allocation(visits, feed, settings=settings)
+        return helper_hours_allocation(visits, feed, settings=settings, whole_feed=whole_feed)
     # All that belongs to the shift is joined before the helper's hours, so visits are sent once for it.
     marked = with_feed_membership(visits, feed)
     allocated = gl_class_allocation(marked, lines_gl, feed, settings, shift_hour_stats(source, *per_shift), costs)

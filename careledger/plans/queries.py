@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careledger.operators import (allocation, bookings, claims, deals, feed, geo, ingest, landing, ledger, mappings, pricing,
                                   records, reports, restatement, sah, star, transactions, worked_time)
 from careledger.plans import publish
-from careledger.plans.run import SHIFT_COST, LedgerRun
+from careledger.plans.run import HELPER_VISITS, SHIFT_COST, LedgerRun
 from careledger.session import work_dir
 from careledger.sources.tables import Tables
 from careledger.streaming import jobs
@@ -193,8 +193,8 @@ def helper_hours_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def helper_all_hours_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Helper-hours allocation over all the helper's hours, in or out of the feed."""
-    run = LedgerRun(spark, base_dir, keep="files")
-    out = allocation.helper_hours_allocation(run.priced, run.feed, "all", run.settings)
+    run = LedgerRun(spark, base_dir, keep="files", visit_columns=HELPER_VISITS, read_once=("cost_lines_gl", "feed"))
+    out = allocation.helper_hours_allocation(run.priced, run.feed, "all", run.settings, whole_feed=True)
     return out.select("visit_id", "helper_id", "helper_cost", "helper_hours", "visit_cost_allocated")
 
 

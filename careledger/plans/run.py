@@ -42,6 +42,9 @@ WORKING_COLUMNS = {"priced": _VISITS, "package_visits": _VISITS, "workbook_visit
                    "feed": _FEED, "sah_feed": _FEED}
 # A shift's cost is all that the allocation by account and class needs of the feed.
 SHIFT_COST = ("shift_id", "total_cost")
+# What the feed and the allocation by helper hours read of priced visits, and the class that pricing gives them.
+HELPER_VISITS = ("visit_id", "shift_id", "helper_id", "membership_community_name", "scheme", "class_name", "price",
+                 "actual_hours", "projected_hours")
 
 
 class LedgerRun:
@@ -49,19 +52,24 @@ class LedgerRun:
 
     ``keep`` chooses how shared tables are held (see the module notes). Kept
     tables hold only the columns that reports work with (``WORKING_COLUMNS``); a report that
-    needs others of the feed names them as ``feed_columns``. ``exclude_zero_revenue`` drops visits whose price is 0 after
+    needs others of the feed names them as ``feed_columns``, and one that needs fewer of priced visits
+    names those as ``visit_columns``. Tables that a report reads once, named in ``read_once``, are not
+    written but computed where they are read. ``exclude_zero_revenue`` drops visits whose price is 0 after
     claim pricing. A claim table may be absent; its scheme keeps exported prices.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, settings: config.Settings = config.DEFAULT,
-                 keep: str = "none", feed_columns: tuple[str, ...] = (), exclude_zero_revenue: bool = False):
+                 keep: str = "none", feed_columns: tuple[str, ...] = (), exclude_zero_revenue: bool = False,
+                 visit_columns: tuple[str, ...] = (), read_once: tuple[str, ...] = ()):
         if keep not in KEEP_MODES:
             raise ValueError(f"keep must be one of {', '.join(KEEP_MODES)}")
         self.spark = spark
         self.base_dir = base_dir
         self.settings = settings
         self.keep = keep
-        self.working_columns = WORKING_COLUMNS | ({"feed": frozenset(feed_columns)} if feed_columns else {})
+        chosen = {"feed": frozenset(feed_columns), "priced": frozenset(visit_columns)}
+        self.working_columns = WORKING_COLUMNS | {name: columns for name, columns in chosen.items() if columns}
+        self.read_once = read_once
         self.exclude_zero_revenue = exclude_zero_revenue
         self.tables = Tables(spark, base_dir)
 
@@ -72,7 +80,7 @@ class LedgerRun:
 
     def _kept(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` itself, or written once and read back, as ``keep`` says."""
-        if self.keep == "none":
+        if self.keep == "none" or name in self.read_once:
             return df
         path = f"{self.kept_dir}/{name}"
         if name in self.working_columns:

@@ -103,3 +103,18 @@ def test_rates_that_differ_by_rounding_share_the_top(spark):
     lines = spark.createDataFrame([("S", 50001, 60.0, 1.0), ("S", 50001, 60.0 + 1e-9, 2.0), ("S", 50001, 40.0, 4.0), ("S", 50012, 0.0, 8.0)],
                                   "shift_id string, gl int, rate double, row_cost double")
     assert rows(allocation.account_costs(lines), "gl", "gl_total", "_high", "_low") == [(50001, 7, 3, 4), (50012, 8, 8, 0)]
+
+
+def test_helper_hours_of_missing_keys_and_repeated_visits_with_a_whole_feed(spark):
+    visits = spark.createDataFrame([
+        (1, "S", "h1", 1.0), (1, "S", "h1", 1.0), (2, "S", None, 3.0), (3, None, "h1", 2.0), (4, "T", "h2", None), (None, "T", "h1", 2.0)],
+        "visit_id bigint, shift_id string, helper_id string, actual_hours double")
+    shifts = spark.createDataFrame([("S", "h1", 200.0), ("T", "h2", 30.0)], "shift_id string, helper_id string, total_cost double")
+    names = ("visit_id", "helper_cost", "helper_hours", "visit_cost_allocated", "allocation_ok", "shift_total_cost")
+    for denominator, hours, cost in (("feed", 4.0, 60.38), ("all", 6.0, 40.25)):  # 200 x 1 / 4 x 1.2075 = 60.375
+        for whole in (False, True):
+            out = allocation.helper_hours_allocation(visits, shifts, denominator, whole_feed=whole)
+            assert sorted((tuple(r[n] for n in names) for r in out.collect()), key=str) == [
+                (1, 200.0, hours, cost, True, 200.0), (1, 200.0, hours, cost, True, 200.0), (2, 0.0, 0.0, 0.0, False, 200.0),
+                (3, 200.0, hours, 0.0, False, 0.0), (4, 30.0, 0.0, 0.0, False, 30.0),
+                (None, 200.0, hours, {4.0: 120.75, 6.0: 80.5}[hours], True, 30.0)]

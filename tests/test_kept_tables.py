@@ -1,6 +1,7 @@
 """Reports give the same rows whether shared tables are recomputed or written once and read back."""
 
 import os
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from compare import TABLES, assert_same_rows, data_dir
 
 MULTI_BRANCH = ["enriched_visits", "visit_cost_allocation", "allocation_detail", "member_margin",
                 "cost_reconciliation", "sah_enriched_visits", "workbook_allocation_conserving",
-                "helper_hours_allocation", "community_monthly_margin"]
+                "helper_hours_allocation", "helper_all_hours_allocation", "community_monthly_margin"]
 
 
 @pytest.mark.parametrize("name", MULTI_BRANCH)
@@ -54,3 +55,11 @@ def test_kept_feed_holds_only_what_the_allocation_reads(spark):
     run = run_module.LedgerRun(spark, base, keep="files", feed_columns=run_module.SHIFT_COST)
     assert set(run.feed.columns) == {"shift_id", "total_cost"}
     assert "shift_start" not in run.cost_lines_gl.columns
+
+
+@pytest.mark.parametrize("name", ["helper_all_hours_allocation"])
+def test_helper_reports_join_by_shift_only_for_the_feed(spark, name):
+    plans = getattr(queries, name)(spark, data_dir("sf0.001"))._jdf.queryExecution()
+    assert len(re.findall(r"Join \w+, \(shift_id", plans.optimizedPlan().toString())) == 1
+    read = plans.executedPlan().toString()
+    assert "membership_uuid" not in read and "rule_name" not in read

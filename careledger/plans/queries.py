helper_hours_allocation: carry only what helper hours need

Symptom: The report shuffled more than twice the size of its input to give each visit one amount.
Evidence: Over 0.08 GB it wrote 199 MB of shuffle in 14 exchanges. Distinct visits were found with columns that the report never reads, cost lines were sent with their rule and rate, and visits met the feed by shift twice.
Fix: Read the same narrow visits as the report over all hours, take only the cost of the cost lines, and join visits to nothing but their helper's hours and cost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1213 -> 852 s, shuffle 2.19 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.54 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 302 -> 285 MB; at 6 GB of input CPU 3975 -> 3217 s, shuffle 13.70 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.68 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 573 -> 505 MB; with hot keys, at 1 GB of input CPU 932 -> 942 s, shuffle 2.15 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.54 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 302 -> 285 MB.

@@ -185,8 +185,8 @@ def allocation_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def helper_hours_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each helper's feed cost spread over the helper's visits by hours, with on-cost."""
-    run = LedgerRun(spark, base_dir, keep="files")
-    out = allocation.helper_hours_allocation(run.priced, run.feed, "feed", run.settings)
+    run = LedgerRun(spark, base_dir, keep="files", visit_columns=HELPER_VISITS, read_once=("cost_lines_gl", "feed"))
+    out = allocation.helper_hours_allocation(run.priced, run.feed, "feed", run.settings, whole_feed=True)
     return out.select("visit_id", "helper_id", "helper_cost", "helper_hours",
                       "visit_cost_allocated", "allocation_method")
 

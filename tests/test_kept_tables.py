@@ -57,7 +57,7 @@ def test_kept_feed_holds_only_what_the_allocation_reads(spark):
     assert "shift_start" not in run.cost_lines_gl.columns
 
 
-@pytest.mark.parametrize("name", ["helper_all_hours_allocation"])
+@pytest.mark.parametrize("name", ["helper_all_hours_allocation", "helper_hours_allocation"])
 def test_helper_reports_join_by_shift_only_for_the_feed(spark, name):
     plans = getattr(queries, name)(spark, data_dir("sf0.001"))._jdf.queryExecution()
     assert len(re.findall(r"Join \w+, \(shift_id", plans.optimizedPlan().toString())) == 1
